@@ -290,3 +290,75 @@ SELECT w.week, w.municipality, w.state, w.year, w.month, w.biome,
   CASE WHEN w.frp_mean < t.low THEN 'low' WHEN w.frp_mean < t.high THEN 'medium' ELSE 'high' END AS risk
 FROM weekly w, thresholds t WHERE w.year IN (2023, 2024, 2025)
 """
+
+# Profile per municipality name (highest week number wins), as a CTE over ``weekly``.
+PROFILE_CTE = ENCODER_CTE + """, profile_last AS (
+  SELECT municipality, month, biome FROM (
+    SELECT *, row_number() OVER (PARTITION BY municipality
+                                 ORDER BY week DESC, state DESC, year DESC, month DESC, biome DESC) AS rn
+    FROM weekly) WHERE rn = 1
+), profile AS (
+  SELECT l.municipality, l.month, l.biome, m.precipitation_total, m.dry_days_max, m.latitude, m.longitude
+  FROM profile_last l JOIN (
+    SELECT municipality, avg(precipitation_total) AS precipitation_total, avg(dry_days_max) AS dry_days_max,
+           avg(latitude) AS latitude, avg(longitude) AS longitude
+    FROM weekly GROUP BY municipality) m USING (municipality)
+)"""
+
+# Next week's features per municipality for a forecast made on 2025-12-31.
+MAP_SCORING_INPUTS = "WITH " + PROFILE_CTE + """, tw AS (
+  SELECT CAST(weekofyear(DATE '2025-12-31') % 52 + 1 AS INTEGER) AS target_week
+)
+SELECT p.municipality, tw.target_week, p.month,
+  sin(p.month * (2 * pi() / 12)) AS month_sin, cos(p.month * (2 * pi() / 12)) AS month_cos,
+  sin(tw.target_week * (2 * pi() / 52)) AS week_sin, cos(tw.target_week * (2 * pi() / 52)) AS week_cos,
+  p.precipitation_total, p.dry_days_max, e.code AS biome_code, p.latitude, p.longitude
+FROM profile p CROSS JOIN tw LEFT JOIN encoder e USING (biome)
+"""
+
+SCENARIO_VALIDATION = "WITH " + ENCODER_CTE + """, centroids AS (
+  SELECT municipality, state, biome, avg(latitude) AS latitude, avg(longitude) AS longitude
+  FROM hotspot_detections
+  WHERE municipality IS NOT NULL AND state IS NOT NULL AND biome IS NOT NULL
+  GROUP BY municipality, state, biome
+), places AS (
+  SELECT municipality, state, biome, latitude, longitude FROM (
+    SELECT *, row_number() OVER (PARTITION BY municipality ORDER BY state, biome) AS rn FROM centroids)
+  WHERE rn = 1 AND municipality IN (SELECT municipality FROM weekly)
+), first_biome AS (
+  SELECT biome AS first_label FROM encoder WHERE code = 0
+), req AS (
+  SELECT r.request_id, r.municipality, r.biome, r.target_date,
+    coalesce(r.precipitation, 30.0) AS precip, coalesce(r.dry_days, 5) AS dd,
+    p.municipality AS place, p.biome AS place_biome, p.latitude AS plat, p.longitude AS plon,
+    e1.biome AS req_label, e2.code AS place_code, f.first_label
+  FROM scenario_requests r
+  LEFT JOIN places p ON r.municipality = p.municipality
+  LEFT JOIN encoder e1 ON r.biome = e1.biome
+  LEFT JOIN encoder e2 ON p.biome = e2.biome
+  LEFT JOIN first_biome f ON true
+), checked AS (
+  SELECT *,
+    CASE WHEN target_date IS NULL THEN 'missing_date'
+         WHEN municipality IS NOT NULL AND place IS NULL THEN 'unknown_municipality'
+         WHEN biome IS NOT NULL AND req_label IS NULL THEN 'unknown_biome'
+         WHEN isnan(precip) OR precip < 0 OR precip > 300 THEN 'precipitation_out_of_range'
+         WHEN dd < 0 OR dd > 365 THEN 'dry_days_out_of_range'
+         ELSE 'ok' END AS status,
+    CASE WHEN biome IS NOT NULL THEN biome
+         WHEN municipality IS NULL THEN first_label
+         WHEN place_code IS NOT NULL THEN place_biome
+         ELSE first_label END AS chosen_biome
+  FROM req
+)
+SELECT c.request_id, c.status,
+  CASE WHEN c.status = 'ok' THEN coalesce(c.plat, CASE WHEN c.municipality IS NULL THEN -15.0 END) END AS latitude,
+  CASE WHEN c.status = 'ok' THEN coalesce(c.plon, CASE WHEN c.municipality IS NULL THEN -50.0 END) END AS longitude,
+  CASE WHEN c.status = 'ok' THEN c.chosen_biome END AS biome,
+  CASE WHEN c.status = 'ok' THEN e.code END AS biome_code,
+  CASE WHEN c.status = 'ok' THEN CAST(c.precip AS DOUBLE) END AS precipitation,
+  CASE WHEN c.status = 'ok' THEN CAST(c.dd AS INTEGER) END AS dry_days,
+  CASE WHEN c.status = 'ok' THEN CAST(weekofyear(c.target_date) AS INTEGER) END AS week,
+  CASE WHEN c.status = 'ok' THEN CAST(month(c.target_date) AS INTEGER) END AS month
+FROM checked c LEFT JOIN encoder e ON c.chosen_biome = e.biome
+"""

@@ -3,6 +3,7 @@
 import pytest
 
 from pyrocast.plans import detection_jobs as J
+from pyrocast.plans import model_jobs as M
 from pyrocast.plans import detection_sql as S
 from tests.oracle import diff, duck_connection
 
@@ -26,3 +27,11 @@ def test_matches_reference_sql_on_small_tables(spark, small, name):
 def test_matches_reference_sql_on_odd_tables(spark, odd, name):
     problems = diff(getattr(J, name)(spark, odd), duck_connection(odd), getattr(S, name.upper()))
     assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("name", ["map_scoring_inputs", "scenario_validation"])
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_model_inputs_match_reference_sql(spark, data_root, name, which):
+    folder = f"{data_root}/{which}"
+    problems = diff(getattr(M, name)(spark, folder), duck_connection(folder), getattr(S, name.upper()))
+    assert not problems, "\n".join(problems)
