@@ -42,7 +42,13 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((0, "") if x is None else (1, round(x, 6) if isinstance(x, float) else str(x)) for x in row)
+    def one(x):
+        if x is None:
+            return (0, 0, "")
+        if isinstance(x, (int, float)) and not isinstance(x, bool):
+            return (1, 0, round(float(x), 6))
+        return (1, 1, str(x))
+    return tuple(one(x) for x in row)
 
 
 def rows_of(pdf: pd.DataFrame) -> list[tuple]:
