@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from pyrocast.functions.calendar import calendar_columns, parse_pass_time
 from pyrocast.functions.measures import clamp_nonnegative, invalid_to_null
-from pyrocast.operators.quantiles import quantile_scalars
+from pyrocast.operators.quantiles import exact_quantiles
 from pyrocast.schema import DETECTION_COLUMNS
 
-# Measures the weekly trainer clamps to zero when negative, NULL or NaN.
+# Measures clamped to zero when negative, NULL or NaN before the weekly rollup.
 CLAMPED_MEASURES = ("dry_days", "precipitation", "frp")
 
-# Measures the classifier notebook marks missing when invalid, then fills with the median.
+# Measures the occurrence classifier marks missing when invalid, then fills with the median.
 IMPUTED_MEASURES = ("dry_days", "fire_risk")
 
 CLEAN_COLUMNS = [
@@ -37,7 +37,7 @@ def clamp_measures(df: DataFrame, cols: Sequence[str] = CLAMPED_MEASURES) -> Dat
 
 
 def clean_detections(detections: DataFrame) -> DataFrame:
-    """Prepare every detection as the weekly trainer does.
+    """Prepare every detection for the weekly rollup and the intensity model.
 
     One row per input row: the pass time parsed to ``observed_at`` with its
     calendar keys (all NULL when the text does not parse), and dry days,
@@ -52,14 +52,15 @@ def impute_median(df: DataFrame, cols: Sequence[str] = IMPUTED_MEASURES) -> Data
     column's exact median over its valid values in all rows.
 
     A column with no valid values stays NULL. The medians are computed with
-    the distributed exact quantile, then applied as literals.
+    the distributed exact quantile in one pass over all columns, then
+    applied as literals (one number per column reaches the driver).
     """
     cleaned = df.withColumns({c: invalid_to_null(c) for c in cols})
-    fills = {}
-    for c in cols:
-        (median,) = quantile_scalars(cleaned.select(c), c, [0.5])
-        fills[c] = F.coalesce(F.col(c), F.lit(median).cast("double"))
-    return cleaned.withColumns(fills)
+    long = cleaned.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])).alias("kv"))
+    medians = {r["column_name"]: r["quantile"] for r in exact_quantiles(
+        long.select("kv.column_name", "kv.value"), "value", [0.5], ["column_name"]).collect()}
+    return cleaned.withColumns({c: F.coalesce(F.col(c), F.lit(medians.get(c)).cast("double")) for c in cols})
 
 
 def deduplicate_detections(detections: DataFrame, key: str = "detection_id",

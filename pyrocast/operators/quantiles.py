@@ -128,3 +128,28 @@ def quantile_scalars(df: DataFrame, value_col: str, probs: Sequence[float]) -> l
     rows = exact_quantiles(df, value_col, probs).collect()
     found = {round(r["p"], 12): r["quantile"] for r in rows}
     return [found.get(round(float(p), 12)) for p in probs]
+
+
+def running_sum_below(df: DataFrame, order_col: str, value_col: str, out: str,
+                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add ``out``: the sum of ``value_col`` over rows whose ``order_col`` is
+    strictly smaller, without ordering the whole table in one task.
+
+    ``order_col`` should be distinct per row (e.g. after a group-by on it).
+    Rows are bucketed at approximate quantiles of ``order_col``; bucket totals
+    become running offsets (a table of ``buckets`` rows), and only rows of
+    one bucket are ordered together.
+    """
+    cut_points = [i / buckets for i in range(1, buckets)]
+    bounds = df.agg(F.percentile_approx(order_col, cut_points, 10 * buckets).alias("_bounds"))
+    bounds = bounds.withColumn("_one", F.lit(1))
+    bucketed = (df.withColumn("_one", F.lit(1)).join(F.broadcast(bounds), "_one")
+                .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(order_col))))
+                .drop("_bounds", "_one"))
+    totals = bucketed.groupBy("_bucket").agg(F.sum(value_col).alias("_bucket_sum"))
+    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_bucket_sum").over(
+        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_bucket_sum")
+    within = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    return (bucketed.join(F.broadcast(offsets), "_bucket")
+            .withColumn(out, F.col("_offset") + F.coalesce(F.sum(value_col).over(within), F.lit(0)))
+            .drop("_bucket", "_offset"))

@@ -17,7 +17,7 @@ TIER_PERCENTILES = (0.33, 0.66)
 TRAIN_YEARS = (2023, 2024)
 TEST_YEARS = (2025,)
 
-# The four daily measures correlated in the exploration notebook.
+# The four daily measures whose pairwise correlations the exploration report shows.
 DAILY_MEASURES = ("detections", "fire_risk_mean", "precipitation_total", "dry_days_max")
 
 

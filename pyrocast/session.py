@@ -30,24 +30,26 @@ def build_session(master: str | None = None, app_name: str = "pyrocast",
     return builder.getOrCreate()
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, bundles and stored tables.
 
-    It is ``spark.checkpoint.dir`` when the cluster names one. A local session
-    without that setting gets a fresh folder of its own, which is then set as
-    the checkpoint folder; a cluster session without it is an error, since a
-    machine-local folder is not visible to every executor.
+    It is ``spark.checkpoint.dir`` when the cluster names one. A local
+    session without that setting gets a fresh folder of its own for the
+    life of the application; a cluster session without it is an error,
+    since a machine-local folder is not visible to every executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="pyrocast-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
-    return root
+    if sc.applicationId not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[sc.applicationId] = tempfile.mkdtemp(prefix="pyrocast-")
+    return _LOCAL_ROOTS[sc.applicationId]
 
 
 def new_work_folder(spark: SparkSession, name: str) -> str:

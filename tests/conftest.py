@@ -9,14 +9,12 @@ from pyrocast.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     session = build_session("local[4]", "pyrocast-tests", {
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "8",
     })
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
     yield session
 
 

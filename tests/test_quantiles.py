@@ -8,7 +8,7 @@ from pyrocast.operators.quantiles import approx_quantiles, exact_quantiles
 PROBS = [0.0, 0.2, 0.25, 0.33, 0.5, 0.66, 0.75, 1.0]
 
 
-def _reference(values, p):
+def _numpy_quantile(values, p):
     clean = sorted(v for v in values if v is not None and v == v)
     return float(np.quantile(np.array(clean), p, method="linear")) if clean else None
 
@@ -27,7 +27,7 @@ def test_exact_quantiles_match_numpy_per_group(spark):
     for g in range(4):
         values = [v for k, v in rows if k == f"g{g}"]
         for p in PROBS:
-            assert got[(f"g{g}", round(p, 6))] == pytest.approx(_reference(values, p), rel=1e-12)
+            assert got[(f"g{g}", round(p, 6))] == pytest.approx(_numpy_quantile(values, p), rel=1e-12)
 
 
 def test_exact_quantiles_single_value_and_empty_group(spark):
