@@ -29,17 +29,47 @@ from pyrocast.functions.measures import is_present
 DEFAULT_BUCKETS = 256
 _GROUP = "_quantile_group"
 
+# Distinct values per group up to which Spark's one-buffer ``percentile``
+# aggregate is used; it holds a group's distinct values with their counts.
+BUFFER_LIMIT = 200_000
+
 
 def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
-                    group_cols: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    group_cols: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS,
+                    buffer_limit: int = BUFFER_LIMIT) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value_col`` per group.
 
     NULL and NaN values are ignored. Returns one row per (group, p) for
     groups with at least one value: ``(*group_cols, p, quantile)``. The
     quantile for p is the value at position p*(n-1) of the sorted values,
     interpolated between its two neighbours.
+
+    A first pass estimates each group's distinct values. When every group
+    has at most ``buffer_limit`` (with margin for the estimate's error),
+    one ``percentile`` aggregation answers exactly; otherwise the bucketed
+    rank method runs, whose memory does not depend on group size.
     """
     groups = list(group_cols)
+    values = (df.select(*groups, F.col(value_col).cast("double").alias("v"))
+              .where(is_present("v")))
+    widest = values.groupBy(*groups).agg(F.approx_count_distinct("v", 0.05).alias("d")) \
+        .agg(F.max("d")).first()[0]
+    if widest is None:
+        return values.select(*groups, F.lit(None).cast("double").alias("p"),
+                             F.lit(None).cast("double").alias("quantile")).limit(0)
+    if widest <= buffer_limit * 0.8:
+        qs = values.groupBy(*groups).agg(F.percentile("v", F.array(*[F.lit(float(p)) for p in probs]))
+                                         .alias("qs"))
+        return (qs.select(*groups, F.posexplode("qs").alias("i", "quantile"))
+                .withColumn("p", F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("i") + 1))
+                .select(*groups, "p", "quantile"))
+    return bucketed_quantiles(df, value_col, probs, groups, buckets)
+
+
+def bucketed_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
+                       group_cols: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Exact quantiles by bucketed ranking; memory per task is one bucket."""
+    groups = list(group_cols)
     if not groups:
         df = df.withColumn(_GROUP, F.lit(0))
         groups = [_GROUP]
