@@ -77,3 +77,27 @@ def test_missing_features_are_scored(spark, published):
         df = df.withColumn(c, F.lit(0.0))
     out = model.predict(df, REGRESSION_FEATURES).first()
     assert out.prediction == out.prediction
+
+
+def test_bundle_rescores_identically_after_restart(spark, published, tmp_path):
+    """A new process with its own session reloads the bundle and rescores."""
+    import json
+    import os
+    import subprocess
+    import sys
+
+    out = tmp_path / "rescored.json"
+    script = (
+        "import json, sys\n"
+        "from pyrocast.session import build_session\n"
+        "from pyrocast.plans.risk_map import rescore_published_map\n"
+        "spark = build_session('local[2]', 'rescore')\n"
+        f"rows = rescore_published_map(spark, {published!r}).collect()\n"
+        f"json.dump([[r.municipality, r.frp_predicted, r.rescored] for r in rows], open({str(out)!r}, 'w'))\n"
+    )
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=root + os.pathsep + os.environ.get("PYTHONPATH", ""))
+    subprocess.run([sys.executable, "-c", script], check=True, env=env, timeout=600,
+                   stdout=subprocess.DEVNULL, stderr=subprocess.DEVNULL)
+    rows = json.load(open(out))
+    assert rows and all(r[2] == pytest.approx(r[1], rel=1e-9) for r in rows)
