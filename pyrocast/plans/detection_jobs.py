@@ -12,6 +12,7 @@ from pyrocast.operators import cleaning, profiles, profiling, rollups, stats
 from pyrocast.operators.features import biome_encoder as fit_biome_encoder
 from pyrocast.operators.features import regression_feature_table as build_regression_features
 from pyrocast.operators.ranking import observed_tiers
+from pyrocast.session import ensure_checkpoint_dir
 from pyrocast.sources.tables import read_detections
 
 
@@ -19,6 +20,14 @@ def _weekly(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.weekly_rollup(read_detections(spark, folder))
 
 
+def stored_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly rollup, computed once and checkpointed, for jobs that read
+    it more than once (encoder plus rows, thresholds plus rows); without it
+    each use would rescan the detection table."""
+    ensure_checkpoint_dir(spark)
+    return _weekly(spark, folder).checkpoint(eager=True)
+
+
 def count_by_biome(spark: SparkSession, folder: str) -> DataFrame:
     """Detections per biome, largest first."""
     return rollups.count_by_biome(read_detections(spark, folder))
@@ -137,12 +146,12 @@ def biome_encoder(spark: SparkSession, folder: str) -> DataFrame:
 
 def regression_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """The regressor's features, label and year split per weekly fact."""
-    return build_regression_features(_weekly(spark, folder))
+    return build_regression_features(stored_weekly(spark, folder))
 
 
 def target_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Summary of the training target before fitting."""
-    features = build_regression_features(_weekly(spark, folder))
+    features = build_regression_features(stored_weekly(spark, folder))
     return stats.target_distribution(features.where("split = 'train'"))
 
 
@@ -158,5 +167,5 @@ def approx_risk_thresholds(spark: SparkSession, folder: str) -> DataFrame:
 
 def observed_weekly_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """Observed weekly intensity tiered against the training thresholds."""
-    weekly = _weekly(spark, folder)
+    weekly = stored_weekly(spark, folder)
     return observed_tiers(weekly, stats.risk_thresholds(weekly))

@@ -23,6 +23,7 @@ from pyrocast.operators.sampling import (classification_feature_table as encode_
                                          synthesize_negatives as add_negatives)
 from pyrocast.operators.smote import smote
 from pyrocast.plans import occurrence, risk_map, scenarios
+from pyrocast.plans.detection_jobs import stored_weekly
 from pyrocast.plans.weekly_upsert import WeeklyFactStore
 from pyrocast.schema import CLASSIFICATION_FEATURES, EXAMPLE_KEYS
 from pyrocast.session import work_root
@@ -92,16 +93,17 @@ def score_scenario_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def map_scoring_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Next week's features per municipality (no model needed)."""
-    weekly = rollups.weekly_rollup(read_detections(spark, folder))
+    weekly = stored_weekly(spark, folder)
     return scoring_inputs(municipality_profile(weekly), biome_encoder(weekly), risk_map.DEFAULT_AS_OF)
 
 
 def scenario_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Validated what-if requests with places, biome codes and calendar features."""
     detections = read_detections(spark, folder)
-    weekly = rollups.weekly_rollup(detections)
+    weekly = stored_weekly(spark, folder)
+    encoder = biome_encoder(weekly).checkpoint(eager=True)
     places = map_places(rollups.municipality_centroids(detections), municipality_profile(weekly))
-    return validate_requests(read_requests(spark, folder), places, biome_encoder(weekly))
+    return validate_requests(read_requests(spark, folder), places, encoder)
 
 
 def _examples(spark: SparkSession, folder: str) -> DataFrame:
