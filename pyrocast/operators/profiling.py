@@ -155,3 +155,30 @@ def namesake_report(df: DataFrame) -> DataFrame:
                  F.array_sort(F.collect_list("state")).alias("state_list"),
                  F.sum("rows").alias("detections"))
             .where(F.col("states") >= 2))
+
+
+# Days between pass and load from which a detection counts as loaded late.
+LATE_AFTER_DAYS = 2
+
+
+def ingestion_report(df: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per source file: rows, rows with a parseable pass time, rows loaded
+    ``late_after_days`` or more days after the pass, the largest lag in days,
+    and re-delivered rows (a detection id already delivered earlier, by
+    ``ingested_at`` then file name, in this or another file).
+
+    Days are calendar days between the pass date and the load date in the
+    session time zone. The first delivery per id comes from a partial
+    aggregate, joined back on the id.
+    """
+    parsed = df.withColumn("_observed", parse_pass_time("pass_time"))
+    lag = F.datediff(F.to_date("ingested_at"), F.to_date("_observed"))
+    first = df.groupBy("detection_id").agg(F.min(F.struct("ingested_at", "source_file")).alias("_first"))
+    tagged = parsed.join(first, "detection_id", "left").withColumn(
+        "_again", F.struct("ingested_at", "source_file") > F.col("_first"))
+    return tagged.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("_observed").alias("parsed"),
+        F.count_if(lag >= late_after_days).alias("late"),
+        F.max(lag).alias("max_lag_days"),
+        F.count_if(F.col("_again")).alias("redelivered"))

@@ -169,3 +169,8 @@ def observed_weekly_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """Observed weekly intensity tiered against the training thresholds."""
     weekly = stored_weekly(spark, folder)
     return observed_tiers(weekly, stats.risk_thresholds(weekly))
+
+
+def ingestion_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export file: rows, parseable, late-loaded and re-delivered rows."""
+    return profiling.ingestion_report(read_detections(spark, folder))

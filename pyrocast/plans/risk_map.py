@@ -38,7 +38,7 @@ DEFAULT_AS_OF = dt.date(2025, 12, 31)
 
 # Version of the bundle layout; part of the reuse key, so a changed layout
 # is republished rather than misread.
-BUNDLE_FORMAT = 2
+BUNDLE_FORMAT = 3
 
 
 def publish_risk_map(spark: SparkSession, detections: DataFrame, out_dir: str,
@@ -81,7 +81,8 @@ def publish_risk_map(spark: SparkSession, detections: DataFrame, out_dir: str,
     B.write_table(rollups.count_by_state(detections), out_dir, "count_by_state")
     B.write_table(rollups.municipality_centroids(detections), out_dir, "centroids")
 
-    profile = municipality_profile(weekly)
+    B.write_table(municipality_profile(weekly), out_dir, "profiles")
+    profile = B.read_table(spark, out_dir, "profiles")
     B.write_table(map_scoring_inputs(profile, encoder, as_of), out_dir, "scoring_inputs")
     inputs = B.read_table(spark, out_dir, "scoring_inputs")
     places = map_places(B.read_table(spark, out_dir, "centroids"), profile)
@@ -147,12 +148,15 @@ def place_risk_map(spark: SparkSession, root: str, detections: DataFrame | None
 def rescore_published_map(spark: SparkSession, root: str) -> DataFrame:
     """Reload a bundle and its risk map CSV, rescore each map row's features.
 
-    Reads nothing but the bundle: the model, the stored scoring inputs and
-    the CSV. ``rescored`` must equal the published ``frp_predicted``.
+    Reads nothing but the bundle: the model, the biome encoder, the stored
+    profiles and forecast date (to rebuild next week's features) and the CSV.
+    ``rescored`` must equal the published ``frp_predicted``.
     """
     model = models.IntensityModel.load(spark, f"{root}/model")
     risk_map = published_map(spark, root)
-    inputs = B.read_table(spark, root, "scoring_inputs")
+    encoder = B.read_table(spark, root, "biome_encoder")
+    as_of = dt.date.fromisoformat(B.read_manifest(spark, root)["as_of"])
+    inputs = map_scoring_inputs(B.read_table(spark, root, "profiles"), encoder, as_of)
     rescored = model.predict(inputs, REGRESSION_FEATURES, "rescored")
     return (risk_map.select("municipality", "frp_predicted", "risk")
             .join(rescored.select("municipality", "rescored"), "municipality", "left"))

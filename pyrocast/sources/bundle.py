@@ -12,6 +12,7 @@ Layout under the bundle folder:
     count_by_biome/, count_by_month/, count_by_state/
     centroids/        (municipality, state, biome, latitude, longitude, detections)
     weekly_facts/     the weekly rollup the model was trained on
+    profiles/         per-municipality profile the forecast is built from
     scoring_inputs/   next week's features per municipality
     risk_map/         CSV with a header row
     _manifest/        written last; its presence marks a complete bundle

@@ -79,12 +79,18 @@ def running_totals(stream: DataFrame) -> DataFrame:
 
 def run_running_totals(spark: SparkSession, landing: str, out: str, checkpoint: str,
                        files_per_batch: int | None = None) -> DataFrame:
-    """Keep the totals table current; each batch rewrites it from the full state."""
+    """Keep the totals table current; each batch rewrites it from the full
+    state and republishes the biome, month and state counts and the
+    centroids derived from it (``<out>/count_by_*``, ``<out>/centroids``)."""
     totals = running_totals(detection_stream(spark, landing, files_per_batch))
     table = SnapshotTable(spark, out, TOTAL_KEYS)
 
     def sink(df: DataFrame, batch_id: int) -> None:
         table.commit(df, batch_id)
+        state = table.read()
+        for key in ("biome", "month", "state"):
+            totals_by(state, key).write.mode("overwrite").parquet(f"{out}/count_by_{key}")
+        centroids_from_totals(state).write.mode("overwrite").parquet(f"{out}/centroids")
 
     _run(totals.writeStream.outputMode("complete").foreachBatch(sink), checkpoint)
     return read_totals(spark, out)

@@ -76,3 +76,18 @@ def test_thresholds_interpolate(spark):
     weekly = spark.createDataFrame([(2023, float(v)) for v in (1, 2, 4, 10)], "year int, frp_mean double")
     t = stats.risk_thresholds(weekly).first()
     assert t.low == pytest.approx(1.99) and t.high == pytest.approx(3.96)
+
+
+def test_ingestion_report(spark):
+    # Made-up deliveries: two files, one id delivered twice, one late row.
+    rows = [
+        ("a", "2024-01-01 10:00:00", dt.datetime(2024, 1, 1, 12), "f1.csv"),
+        ("b", "2024-01-01 10:00:00", dt.datetime(2024, 1, 5, 12), "f1.csv"),
+        ("a", "2024-01-01 10:00:00", dt.datetime(2024, 1, 9, 12), "f2.csv"),
+        ("c", "bad", dt.datetime(2024, 1, 9, 12), "f2.csv"),
+    ]
+    full = [(d, p, "S", "BR", "X", "A", "B1", 1.0, 1.0, 0.1, 0, 1.0, -1.0, -1.0, ts, f) for d, p, ts, f in rows]
+    from pyrocast.operators.profiling import ingestion_report
+    got = {r.source_file: (r.rows, r.parsed, r.late, r.max_lag_days, r.redelivered)
+           for r in ingestion_report(spark.createDataFrame(full, DETECTION_SCHEMA)).collect()}
+    assert got == {"f1.csv": (2, 2, 1, 4, 0), "f2.csv": (2, 1, 1, 8, 1)}

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from pyrocast.operators.cleaning import deduplicate_detections
-from pyrocast.operators.rollups import count_by_biome, weekly_rollup
+from pyrocast.operators.rollups import count_by_biome, municipality_centroids, weekly_rollup
 from pyrocast.plans.weekly_upsert import WeeklyFactStore
 from pyrocast.sources.exports import ingest_lines
 from pyrocast.sources.tables import read_detections, read_exports
@@ -61,6 +61,13 @@ def test_running_totals_feed_counts(spark, small, workdir):
     totals = SD.run_running_totals(spark, landing, f"{workdir}/totals", f"{workdir}/ck", 1)
     assert totals.agg(F.sum("detections")).first()[0] == d.count()
     assert _same(SD.totals_by(totals, "biome"), count_by_biome(d).select("biome", "detections"))
+    published = spark.read.parquet(f"{workdir}/totals/count_by_biome")
+    assert _same(published, count_by_biome(d).select("biome", "detections"))
+    centroids = spark.read.parquet(f"{workdir}/totals/centroids")
+    expected = municipality_centroids(d)
+    joined = centroids.alias("s").join(expected.alias("b"), ["municipality", "state", "biome"])
+    assert joined.count() == expected.count() == centroids.count()
+    assert joined.where(F.abs(F.col("s.latitude") - F.col("b.latitude")) > 1e-9).count() == 0
 
 
 def test_stream_restart_neither_loses_nor_repeats(spark, small, workdir):
