@@ -5,9 +5,10 @@ x + u * (y - x), where x is a minority row, y one of its k nearest other
 minority rows (Euclidean over the features) and u in [0, 1) one draw shared
 by all features.
 
-Neighbours are exact without comparing all pairs: minority points are
+Neighbours are exact without comparing all pairs: distinct minority
+feature vectors (with copy counts, so identical rows cost one point) are
 placed on a grid over the two features with the widest spread; each base
-point is compared only with points in the (2r+1) x (2r+1) cells around its
+vector is compared only with vectors in the (2r+1) x (2r+1) cells around its
 own. Any point outside that block is at least r * h away (h the cell
 width), so once a base's k-th distance is at most r * h its list is final.
 Bases not yet final search again with r doubled.
@@ -42,36 +43,35 @@ def _distance(features: Sequence[str], a: str, b: str) -> F.Column:
     return F.sqrt(total)
 
 
-def nearest_neighbours(points: DataFrame, queries: DataFrame, features: Sequence[str],
-                       k: int) -> DataFrame:
-    """Exact k nearest other points for each query: (``_id``, ``_nbr_rank``, ``_nbr``).
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, features: Sequence[str]) -> DataFrame:
+    """For each query vector, its nearest other vectors until their copies
+    cover the query's ``_need`` rows: (``_vid``, ``_nbr``, ``_before``, ``_through``).
 
-    ``points`` and ``queries`` carry ``_id`` and the feature columns;
-    queries are a subset of points. Ties in distance go to the smaller id.
+    ``vectors`` holds distinct feature vectors with ``_vid`` and copy count
+    ``_m``; ``queries`` holds ``_vid``, the features and ``_need`` (> 0).
+    Neighbours are ordered by distance, ties by id; ``_before`` and
+    ``_through`` are the copies counted before and through each neighbour.
     """
-    spark = points.sparkSession
+    spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
-    stats = points.agg(*[F.stddev_pop(f).alias(f"s_{f}") for f in features],
-                       *[F.min(f).alias(f"lo_{f}") for f in features],
-                       *[F.max(f).alias(f"hi_{f}") for f in features],
-                       F.count(F.lit(1)).alias("n")).first()
+    stats = vectors.agg(*[F.stddev_pop(f).alias(f"s_{f}") for f in features],
+                        *[F.min(f).alias(f"lo_{f}") for f in features],
+                        *[F.max(f).alias(f"hi_{f}") for f in features],
+                        F.count(F.lit(1)).alias("n")).first()
     n = stats["n"]
-    k_eff = min(k, n - 1)
-    if k_eff <= 0:
-        return spark.createDataFrame([], "_id string, _nbr_rank int, _nbr string")
     spread = sorted(features, key=lambda f: -(stats[f"s_{f}"] or 0.0))
     gx, gy = spread[0], spread[1] if len(spread) > 1 else spread[0]
     span_x = (stats[f"hi_{gx}"] - stats[f"lo_{gx}"]) or 1.0
     span_y = (stats[f"hi_{gy}"] - stats[f"lo_{gy}"]) or 1.0
-    h = math.sqrt(span_x * span_y * POINTS_PER_CELL * k_eff / max(n, 1)) or 1.0
+    h = math.sqrt(span_x * span_y * POINTS_PER_CELL / max(n, 1)) or 1.0
     max_cells = int(max(span_x, span_y) / h) + 2
 
     def cells(df: DataFrame) -> DataFrame:
         return df.withColumn("_cx", F.floor(F.col(gx) / h).cast("long")) \
                  .withColumn("_cy", F.floor(F.col(gy) / h).cast("long"))
 
-    grid = cells(points).select("_id", "_cx", "_cy", *features)
-    pending = cells(queries).select("_id", "_cx", "_cy", *features)
+    grid = cells(vectors).select("_vid", "_m", "_cx", "_cy", *features)
+    pending = cells(queries).select("_vid", "_need", "_cx", "_cy", *features)
     found = []
     r = 1
     while True:
@@ -81,18 +81,21 @@ def nearest_neighbours(points: DataFrame, queries: DataFrame, features: Sequence
             "_px", F.col("_cx") + F.col("_o.dx")).withColumn("_py", F.col("_cy") + F.col("_o.dy"))
         q, p = probes.alias("q"), grid.alias("p")
         pairs = q.join(p, (F.col("q._px") == F.col("p._cx")) & (F.col("q._py") == F.col("p._cy"))
-                       & (F.col("q._id") != F.col("p._id")))
-        pairs = pairs.select(F.col("q._id").alias("_id"), F.col("p._id").alias("_nbr"),
+                       & (F.col("q._vid") != F.col("p._vid")))
+        pairs = pairs.select(F.col("q._vid").alias("_vid"), F.col("q._need").alias("_need"),
+                             F.col("p._vid").alias("_nbr"), F.col("p._m").alias("_m"),
                              _distance(features, "q", "p").alias("_dist"))
-        order = Window.partitionBy("_id").orderBy("_dist", "_nbr")
-        top = pairs.withColumn("_nbr_rank", F.row_number().over(order)).where(F.col("_nbr_rank") <= k_eff)
-        top = top.checkpoint(eager=True)
+        order = Window.partitionBy("_vid").orderBy("_dist", "_nbr")
+        ranked = pairs.withColumn("_through", F.sum("_m").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        ranked = ranked.withColumn("_before", F.col("_through") - F.col("_m"))
+        needed = ranked.where(F.col("_before") < F.col("_need")).checkpoint(eager=True)
         final = r >= max_cells
-        done_ids = (top.groupBy("_id").agg(F.count(F.lit(1)).alias("_c"), F.max("_dist").alias("_kth"))
-                    .where((F.col("_c") >= k_eff) & (F.col("_kth") <= r * h) | F.lit(final))
-                    .select("_id"))
-        found.append(top.join(done_ids, "_id", "left_semi").select("_id", "_nbr_rank", "_nbr"))
-        pending = pending.join(done_ids, "_id", "left_anti").checkpoint(eager=True)
+        done_ids = (needed.groupBy("_vid").agg(F.max("_through").alias("_t"), F.max("_need").alias("_need"),
+                                                F.max("_dist").alias("_far"))
+                    .where(((F.col("_t") >= F.col("_need")) & (F.col("_far") <= r * h)) | F.lit(final))
+                    .select("_vid"))
+        found.append(needed.join(done_ids, "_vid", "left_semi").select("_vid", "_nbr", "_before", "_through"))
+        pending = pending.join(done_ids, "_vid", "left_anti").checkpoint(eager=True)
         if final or pending.isEmpty():
             break
         r *= 2
@@ -108,6 +111,10 @@ def smote(train: DataFrame, label: str = "had_fire", features: Sequence[str] = C
 
     Returns the features as doubles, ``label`` and ``synthetic``: every input
     row (false) plus the synthetic minority rows (true); none when balanced.
+
+    Neighbour search runs over distinct feature vectors with copy counts, so
+    many identical rows cost one point: a row's nearest other rows are first
+    its own copies (distance 0), then the copies of the nearest other vectors.
     """
     ensure_checkpoint_dir(train.sparkSession)
     feats = list(features)
@@ -123,24 +130,35 @@ def smote(train: DataFrame, label: str = "had_fire", features: Sequence[str] = C
     deficit = max(counts.values()) - m
     if m < 2:
         return originals
+    k_eff = min(k, m - 1)
     base_each, extra = divmod(deficit, m)
-    pool = rows.where(F.col(label) == minority).withColumn("_draw", keyed_draw(seed, "smote-base", "_id"))
+    pool = rows.where(F.col(label) == minority).withColumn(
+        "_vid", F.sha2(F.to_json(F.struct(*[F.col(f) for f in feats])), 256))
+    vectors = pool.groupBy("_vid", *feats).agg(F.count(F.lit(1)).alias("_m")).checkpoint(eager=True)
+    pool = pool.withColumn("_draw", keyed_draw(seed, "smote-base", "_id"))
     pool = flag_smallest(pool, "_draw", ["_id"], extra, (), "_extra")
-    pool = pool.withColumn("_children", F.lit(base_each) + F.col("_extra").cast("int")).drop("_draw", "_extra")
-    pool = pool.checkpoint(eager=True)
-    bases = pool.where(F.col("_children") > 0)
-    neighbours = nearest_neighbours(pool.select("_id", *feats), bases.select("_id", *feats), feats, k)
-    k_eff = min(k, m - 1)
+    bases = (pool.withColumn("_children", F.lit(base_each) + F.col("_extra").cast("int"))
+             .where(F.col("_children") > 0).select("_id", "_vid", "_children", *feats)
+             .checkpoint(eager=True))
+    base_vectors = vectors.join(bases.select("_vid").distinct(), "_vid", "left_semi") \
+        .withColumn("_need", F.lit(k_eff) - (F.col("_m") - 1)).where(F.col("_need") > 0)
+    neighbours = nearest_vectors(vectors, base_vectors, feats)
+
     children = bases.withColumn("_child", F.explode(F.sequence(F.lit(0), F.col("_children") - 1)))
+    children = children.join(vectors.select("_vid", F.col("_m").alias("_own")), "_vid")
     children = children.withColumn(
-        "_nbr_rank", (F.floor(keyed_uniform(seed, "smote-neighbour", "_id", "_child") * k_eff) + 1).cast("int")
-    ).withColumn("_gap", keyed_uniform(seed, "smote-gap", "_id", "_child"))
+        "_rank", (F.floor(keyed_uniform(seed, "smote-neighbour", "_id", "_child") * k_eff) + 1).cast("long")
+    ).withColumn("_gap", keyed_uniform(seed, "smote-gap", "_id", "_child")) \
+        .withColumn("_other", F.col("_rank") - (F.col("_own") - 1))
     x = children.alias("x")
     link = neighbours.alias("l")
-    y = pool.select("_id", *feats).alias("y")
-    joined = (x.join(link, (F.col("x._id") == F.col("l._id")) & (F.col("x._nbr_rank") == F.col("l._nbr_rank")))
-              .join(y, F.col("l._nbr") == F.col("y._id")))
+    linked = x.join(link, (F.col("x._vid") == F.col("l._vid")) & (F.col("x._other") > F.col("l._before"))
+                    & (F.col("x._other") <= F.col("l._through")), "left")
+    y = vectors.select(F.col("_vid").alias("_y_vid"), *[F.col(f).alias(f"_y_{f}") for f in feats])
+    joined = linked.join(y, F.col("l._nbr") == F.col("_y_vid"), "left")
+    # A rank within the row's own copies pairs it with an identical row.
+    target = {f: F.when(F.col("x._other") <= 0, F.col(f"x.{f}")).otherwise(F.col(f"_y_{f}")) for f in feats}
     synthetic = joined.select(
-        *[(F.col(f"x.{f}") + F.col("x._gap") * (F.col(f"y.{f}") - F.col(f"x.{f}"))).alias(f) for f in feats],
+        *[(F.col(f"x.{f}") + F.col("x._gap") * (target[f] - F.col(f"x.{f}"))).alias(f) for f in feats],
         F.lit(minority).alias(label), F.lit(True).alias("synthetic"))
     return originals.unionByName(synthetic)

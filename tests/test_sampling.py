@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from pyrocast.operators.sampling import exact_sample, flag_smallest, stratified_split, synthesize_negatives
-from pyrocast.operators.smote import nearest_neighbours, smote
+from pyrocast.operators.smote import nearest_vectors, smote
 from pyrocast.functions.keyed_random import keyed_draw
 from pyrocast.sources.tables import read_detections
 
@@ -71,19 +71,26 @@ def test_negatives_twin_every_positive(spark):
     assert 0.0 <= r[0] < 0.18 and r[1] >= 20 and r[2] < 100 and set(r[3]) == {0.0, 1.0, 2.0}
 
 
-def test_nearest_neighbours_match_brute_force(spark):
+def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(0)
     pts = np.vstack([rng.normal(0, 1, (150, 3)), rng.normal(5, 0.1, (60, 3))])
-    df = spark.createDataFrame([(str(i), *map(float, p)) for i, p in enumerate(pts)], "_id string, a double, b double, c double")
-    nn = nearest_neighbours(df, df, ["a", "b", "c"], 5)
+    mult = rng.integers(1, 4, len(pts))
+    vectors = spark.createDataFrame([(str(i), *map(float, p), int(m)) for i, (p, m) in enumerate(zip(pts, mult))],
+                                    "_vid string, a double, b double, c double, _m long")
+    queries = vectors.withColumn("_need", F.lit(5)).drop("_m")
     got = {}
-    for r in nn.collect():
-        got.setdefault(r._id, {})[r._nbr_rank] = r._nbr
+    for r in nearest_vectors(vectors, queries, ["a", "b", "c"]).collect():
+        got.setdefault(r._vid, []).append((r._before, r._nbr))
     for i, p in enumerate(pts):
         d = np.sqrt(((pts - p) ** 2).sum(axis=1))
-        d[i] = np.inf
-        order = sorted(range(len(pts)), key=lambda j: (d[j], str(j)))[:5]
-        assert [got[str(i)][k] for k in range(1, 6)] == [str(j) for j in order]
+        order = sorted((j for j in range(len(pts)) if j != i), key=lambda j: (d[j], str(j)))
+        expected, before = [], 0
+        for j in order:
+            if before >= 5:
+                break
+            expected.append((before, str(j)))
+            before += int(mult[j])
+        assert sorted(got[str(i)]) == expected
 
 
 def test_smote_balances_and_stays_on_segments(spark):
@@ -115,3 +122,21 @@ def test_smote_returns_input_when_balanced(spark):
     feats = ["month", "precipitation_total", "dry_days_max", "biome_code", "week_sin", "week_cos"]
     out = smote(ex, "had_fire", feats, 5, 42, ["year"])
     assert out.count() == 80 and out.where("synthetic").count() == 0
+
+
+def test_smote_with_many_identical_minority_rows(spark):
+    feats = ["month", "precipitation_total", "dry_days_max", "biome_code", "week_sin", "week_cos"]
+    same = [(f"M{i}", 1.0, 2.0, 3.0, 1, 0.5, 0.5, 0) for i in range(30)]
+    other = [(f"N{i}", float(i % 12), float(i), 1.0, 2, 0.1, 0.9, 0) for i in range(10)]
+    pos = [(f"P{i}", float(i % 12), float(i), 5.0, 3, 0.2, 0.8, 1) for i in range(100)]
+    df = spark.createDataFrame(same + other + pos, "municipality string, month double, precipitation_total double, "
+                               "dry_days_max double, biome_code int, week_sin double, week_cos double, had_fire int")
+    out = smote(df, "had_fire", feats, 5, 7, ["municipality"])
+    counts = {r.had_fire: r["count"] for r in out.groupBy("had_fire").count().collect()}
+    assert counts == {0: 100, 1: 100}
+    base = np.array([r[1:7] for r in same + other], dtype=float)
+    for row in out.where("synthetic").select(*feats).collect():
+        v = np.array(row, dtype=float)
+        assert any(np.allclose(v, x) or
+                   any(np.allclose(x + ((v - x) @ (y - x)) / max((y - x) @ (y - x), 1e-300) * (y - x), v, atol=1e-7)
+                       for y in base) for x in base)
