@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyrocast.functions.calendar import calendar_columns, parse_pass_time
 from pyrocast.functions.measures import clamp_nonnegative, invalid_to_null
 from pyrocast.operators.quantiles import exact_quantiles
-from pyrocast.schema import DETECTION_COLUMNS
 
 # Measures clamped to zero when negative, NULL or NaN before the weekly rollup.
 CLAMPED_MEASURES = ("dry_days", "precipitation", "frp")
@@ -80,8 +79,3 @@ def deduplicate_detections(detections: DataFrame, key: str = "detection_id",
     firsts = detections.groupBy(key).agg(F.min(packed).alias("_first"))
     return firsts.select(
         *[F.col(key) if c == key else F.col(f"_first._{order.index(c)}").alias(c) for c in columns])
-
-
-def detection_columns(df: DataFrame) -> DataFrame:
-    """Project to the raw detection columns, in table order."""
-    return df.select(*DETECTION_COLUMNS)
