@@ -20,6 +20,8 @@ Layout under the bundle folder:
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,3 +72,44 @@ def read_manifest(spark: SparkSession, root: str) -> dict[str, str] | None:
     except AnalysisException:
         return None
     return {r["key"]: r["value"] for r in rows} if rows else None
+
+
+@dataclass
+class Bundle:
+    """A published bundle restored for serving: model, lookups, thresholds and map."""
+
+    root: str
+    model: object
+    biome_encoder: DataFrame
+    biomes: DataFrame
+    features: list[str]
+    low: float
+    high: float
+    importances: DataFrame
+    counts: dict[str, DataFrame]
+    risk_map: DataFrame
+    manifest: dict[str, str]
+
+
+def load_bundle(spark: SparkSession, root: str) -> Bundle:
+    """Restore a complete bundle; fails when the bundle has no manifest."""
+    from pyrocast.ml.models import IntensityModel
+
+    manifest = read_manifest(spark, root)
+    if manifest is None:
+        raise FileNotFoundError(f"no complete bundle at {root}")
+    thresholds = read_table(spark, root, "thresholds").first()
+    features = [r["feature"] for r in read_table(spark, root, "features").orderBy("position").collect()]
+    return Bundle(
+        root=root,
+        model=IntensityModel.load(spark, f"{root}/model"),
+        biome_encoder=read_table(spark, root, "biome_encoder"),
+        biomes=read_table(spark, root, "biomes"),
+        features=features,
+        low=float(thresholds["low"]),
+        high=float(thresholds["high"]),
+        importances=read_table(spark, root, "importances"),
+        counts={k: read_table(spark, root, f"count_by_{k}") for k in ("biome", "month", "state")},
+        risk_map=read_risk_map(spark, f"{root}/risk_map"),
+        manifest=manifest,
+    )

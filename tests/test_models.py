@@ -101,3 +101,11 @@ def test_bundle_rescores_identically_after_restart(spark, published, tmp_path):
                    stdout=subprocess.DEVNULL, stderr=subprocess.DEVNULL)
     rows = json.load(open(out))
     assert rows and all(r[2] == pytest.approx(r[1], rel=1e-9) for r in rows)
+
+
+def test_load_bundle_restores_every_part(spark, published):
+    b = B.load_bundle(spark, published)
+    assert b.features == list(REGRESSION_FEATURES)
+    assert b.low <= b.high and b.manifest["as_of"] == "2025-12-31"
+    assert b.risk_map.count() > 0 and b.biome_encoder.count() == b.biomes.count()
+    assert set(b.counts) == {"biome", "month", "state"}
