@@ -362,3 +362,71 @@ SELECT c.request_id, c.status,
   CASE WHEN c.status = 'ok' THEN CAST(month(c.target_date) AS INTEGER) END AS month
 FROM checked c LEFT JOIN encoder e ON c.chosen_biome = e.biome
 """
+
+
+def _draw(seed: int, salt: str, *keys: str) -> str:
+    """Keyed uniform in [0, 1): the first 15 hex digits of a SHA-256 of
+    (seed, salt, keys) joined by U+0001, over 2^60. Keys must be non-NULL."""
+    parts = ", ".join([f"'{seed}'", f"'{salt}'"] + [f"CAST({k} AS VARCHAR)" for k in keys])
+    return (f"(CAST(('0x' || substr(sha256(concat_ws(chr(1), {parts})), 1, 15))::BIGINT AS DOUBLE)"
+            " / 1152921504606846976.0)")
+
+
+_PLACE_DAY = ("municipality", "state", "year", "month", "day")
+
+# Daily positives plus one synthetic no-fire twin each (seed 42).
+NEGATIVES_CTE = DAILY_CTE + f""", q AS (
+  SELECT coalesce(quantile_cont(fire_risk_mean, 0.2), 0.0) AS q FROM daily
+), examples AS (
+  SELECT week, municipality, state, year, month, day, detections, fire_risk_mean, precipitation_total,
+         dry_days_max, biome, had_fire FROM daily
+  UNION ALL
+  SELECT week, municipality, state, year, month, day, CAST(0 AS BIGINT) AS detections,
+    {_draw(42, "fire_risk", *_PLACE_DAY)} * q.q AS fire_risk_mean,
+    20.0 + {_draw(42, "precipitation", *_PLACE_DAY)} * 80.0 AS precipitation_total,
+    CAST(floor({_draw(42, "dry_days", *_PLACE_DAY)} * 3) AS DOUBLE) AS dry_days_max,
+    biome, 0 AS had_fire
+  FROM daily, q
+)"""
+
+SYNTHESIZE_NEGATIVES = "WITH " + NEGATIVES_CTE + " SELECT * FROM examples"
+
+# Encoded classifier features of every example; a missing biome is its own label.
+CLASSIFICATION_CTE = NEGATIVES_CTE + """, labels AS (
+  SELECT label, CAST(row_number() OVER (ORDER BY label) - 1 AS INTEGER) AS code
+  FROM (SELECT DISTINCT coalesce(biome, '<missing>') AS label FROM examples)
+), encoded AS (
+  SELECT e.municipality, e.state, e.year, e.month, e.day, e.week,
+    CAST(e.precipitation_total AS DOUBLE) AS precipitation_total,
+    CAST(e.dry_days_max AS DOUBLE) AS dry_days_max, l.code AS biome_code,
+    sin(e.week * (2 * pi() / 52)) AS week_sin, cos(e.week * (2 * pi() / 52)) AS week_cos, e.had_fire
+  FROM examples e JOIN labels l ON coalesce(e.biome, '<missing>') = l.label
+)"""
+
+CLASSIFICATION_FEATURE_TABLE = "WITH " + CLASSIFICATION_CTE + " SELECT * FROM encoded"
+
+# Per class, the ceil(0.2 n) examples with the smallest keyed draws are 'test'.
+SPLIT_CTE = CLASSIFICATION_CTE + f""", drawn AS (
+  SELECT *, {_draw(42, "split", *_PLACE_DAY, "had_fire")} AS u,
+         count(*) OVER (PARTITION BY had_fire) AS n
+  FROM encoded
+), split AS (
+  SELECT municipality, state, year, month, day, had_fire,
+    CASE WHEN row_number() OVER (PARTITION BY had_fire
+                                 ORDER BY u, municipality, state, year, month, day, had_fire)
+              <= ceil(0.2 * n) THEN 'test' ELSE 'train' END AS split
+  FROM drawn
+)"""
+
+STRATIFIED_SPLIT = "WITH " + SPLIT_CTE + " SELECT * FROM split"
+
+CLASS_BALANCE = "WITH " + SPLIT_CTE + """, parts AS (
+  SELECT 'all' AS stage, had_fire, CAST(count(*) AS BIGINT) AS rows FROM split GROUP BY had_fire
+  UNION ALL
+  SELECT split, had_fire, CAST(count(*) AS BIGINT) FROM split GROUP BY split, had_fire
+)
+SELECT * FROM parts
+UNION ALL
+SELECT 'train_oversampled', had_fire, (SELECT max(rows) FROM parts WHERE stage = 'train')
+FROM parts WHERE stage = 'train'
+"""

@@ -29,7 +29,8 @@ def test_matches_reference_sql_on_odd_tables(spark, odd, name):
     assert not problems, "\n".join(problems)
 
 
-@pytest.mark.parametrize("name", ["map_scoring_inputs", "scenario_validation"])
+@pytest.mark.parametrize("name", ["map_scoring_inputs", "scenario_validation", "synthesize_negatives",
+                                  "classification_feature_table", "stratified_split", "class_balance"])
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
 def test_model_inputs_match_reference_sql(spark, data_root, name, which):
     folder = f"{data_root}/{which}"
