@@ -91,11 +91,15 @@ def _long_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return long.where(is_present("value"))
 
 
-def _summary(df: DataFrame, cols: Sequence[str], quartiles: DataFrame, long: DataFrame) -> DataFrame:
-    moments = long.groupBy("column_name").agg(
+def _moments(long: DataFrame) -> DataFrame:
+    """Count, mean, std, min, max and approximate distinct count per column, in one pass."""
+    return long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        F.max("value").alias("max"))
+        F.max("value").alias("max"), F.approx_count_distinct("value", 0.05).alias("distinct"))
+
+
+def _summary(df: DataFrame, cols: Sequence[str], quartiles: DataFrame, moments: DataFrame) -> DataFrame:
     wide_q = quartiles.groupBy("column_name").agg(
         *[F.max(F.when(F.abs(F.col("p") - q) < 1e-12, F.col("quantile"))).alias(name)
           for q, name in zip(QUARTILES, ("p25", "p50", "p75"))])
@@ -113,8 +117,13 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] = NUMERIC_COLUMNS) -> Da
     with linear interpolation, computed by the distributed rank method.
     """
     long = _long_numeric(df, cols)
-    quartiles = exact_quantiles(long, "value", QUARTILES, ["column_name"])
-    return _summary(df, cols, quartiles, long)
+    spark_rows = _moments(long).collect()
+    widest = max((r["distinct"] for r in spark_rows), default=0)
+    quartiles = exact_quantiles(long, "value", QUARTILES, ["column_name"], widest=widest)
+    moments = df.sparkSession.createDataFrame(
+        [tuple(r) for r in spark_rows],
+        "column_name string, count long, mean double, std double, min double, max double, distinct long")
+    return _summary(df, cols, quartiles, moments)
 
 
 def approx_describe_numeric(df: DataFrame, cols: Sequence[str] = NUMERIC_COLUMNS,
@@ -123,7 +132,7 @@ def approx_describe_numeric(df: DataFrame, cols: Sequence[str] = NUMERIC_COLUMNS
     (each a column value whose rank is within ``relative_error * count``)."""
     long = _long_numeric(df, cols)
     quartiles = approx_quantiles(long, "value", QUARTILES, ["column_name"], relative_error)
-    return _summary(df, cols, quartiles, long)
+    return _summary(df, cols, quartiles, _moments(long))
 
 
 def distinct_values_with_counts(df: DataFrame, col: str) -> DataFrame:

@@ -36,7 +36,7 @@ BUFFER_LIMIT = 200_000
 
 def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
                     group_cols: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS,
-                    buffer_limit: int = BUFFER_LIMIT) -> DataFrame:
+                    buffer_limit: int = BUFFER_LIMIT, widest: int | None = None) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value_col`` per group.
 
     NULL and NaN values are ignored. Returns one row per (group, p) for
@@ -47,13 +47,17 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
     A first pass estimates each group's distinct values. When every group
     has at most ``buffer_limit`` (with margin for the estimate's error),
     one ``percentile`` aggregation answers exactly; otherwise the bucketed
-    rank method runs, whose memory does not depend on group size.
+    rank method runs, whose memory does not depend on group size. A caller
+    that already has that estimate (the largest group's approximate distinct
+    count, from ``approx_count_distinct(..., 0.05)``) passes it as ``widest``
+    and saves the pass.
     """
     groups = list(group_cols)
     values = (df.select(*groups, F.col(value_col).cast("double").alias("v"))
               .where(is_present("v")))
-    widest = values.groupBy(*groups).agg(F.approx_count_distinct("v", 0.05).alias("d")) \
-        .agg(F.max("d")).first()[0]
+    if widest is None:
+        widest = values.groupBy(*groups).agg(F.approx_count_distinct("v", 0.05).alias("d")) \
+            .agg(F.max("d")).first()[0]
     if widest is None:
         return values.select(*groups, F.lit(None).cast("double").alias("p"),
                              F.lit(None).cast("double").alias("quantile")).limit(0)

@@ -28,6 +28,7 @@ from pyrocast.operators.broadcast import bounded_broadcast
 from pyrocast.operators.features import MISSING_LABEL, apply_encoder, fit_label_encoder
 from pyrocast.operators.stats import column_quantile
 from pyrocast.schema import EXAMPLE_KEYS
+from pyrocast.session import ensure_checkpoint_dir
 
 BUCKET_BITS = 20
 
@@ -92,13 +93,16 @@ def exact_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataF
     Every row, repeats included, is equally likely; the same seed gives the
     same rows whatever the partitioning or input order.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     cols = df.columns
-    n = df.count()
-    k = round_half_even(decimal.Decimal(repr(fraction)) * n)
-    keyed = expand_copies(df, cols)
     content = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
-    keyed = keyed.withColumn("_content", content).withColumn(
-        "_draw", keyed_draw(seed, "sample", "_content", "_copy"))
+    # Materialised once: the row count, the bucket counts and the final pick
+    # all read it, instead of repeating the full-width shuffle three times.
+    keyed = (expand_copies(df, cols).withColumn("_content", content)
+             .withColumn("_draw", keyed_draw(seed, "sample", "_content", "_copy"))
+             .checkpoint(eager=True))
+    n = keyed.count()
+    k = round_half_even(decimal.Decimal(repr(fraction)) * n)
     flagged = flag_smallest(keyed, "_draw", ["_content", "_copy"], k)
     return flagged.where("selected").select(*cols)
 
@@ -107,11 +111,12 @@ def stratified_split(examples: DataFrame, label: str = "had_fire", keys: Sequenc
                      test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """Add ``split``: in each class of n rows exactly ceil(test_fraction * n)
     rows, those with the smallest keyed draws, are 'test'; the rest 'train'."""
+    ensure_checkpoint_dir(examples.sparkSession)
     frac = decimal.Decimal(repr(test_fraction))
-    sizes = examples.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()
+    drawn = examples.withColumn("_draw", keyed_draw(seed, "split", *keys)).checkpoint(eager=True)
+    sizes = drawn.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()
     k = examples.sparkSession.createDataFrame(
         [(r[label], int(math.ceil(frac * r["n"]))) for r in sizes], f"{label} int, k long")
-    drawn = examples.withColumn("_draw", keyed_draw(seed, "split", *keys))
     flagged = flag_smallest(drawn, "_draw", list(keys), k, [label], "_test")
     split = F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train"))
     return flagged.withColumn("split", split).drop("_draw", "_test")
