@@ -20,3 +20,10 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     if df.limit(limit + 1).count() <= limit:
         return F.broadcast(df)
     return df
+
+
+def broadcaster(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT):
+    """One size check for a table joined several times: returns a function
+    that adds the broadcast hint when ``df`` is within ``limit`` rows."""
+    small = df.limit(limit + 1).count() <= limit
+    return F.broadcast if small else (lambda d: d)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pyrocast.functions.calendar import cyclic, next_week
 from pyrocast.functions.measures import is_missing
-from pyrocast.operators.broadcast import bounded_broadcast
+from pyrocast.operators.broadcast import bounded_broadcast, broadcaster
 from pyrocast.operators.stats import TEST_YEARS, TRAIN_YEARS
 from pyrocast.schema import WEEKLY_KEYS
 
@@ -123,6 +123,7 @@ def scenario_validation(requests: DataFrame, places: DataFrame, encoder: DataFra
     Columns other than ``request_id`` and ``status`` are NULL unless 'ok'.
     """
     enc = encoder.select(F.col("biome").alias("_label"), F.col("code").alias("_code"))
+    hint = broadcaster(enc)
     first = enc.where(F.col("_code") == 0).first()
     first_label = F.lit(first["_label"] if first else None).cast("string")
     place = places.select(F.col("municipality").alias("_place"), F.col("state").alias("_state"),
@@ -130,10 +131,10 @@ def scenario_validation(requests: DataFrame, places: DataFrame, encoder: DataFra
                           F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"))
     r = (requests
          .join(bounded_broadcast(place), F.col("municipality") == F.col("_place"), "left")
-         .join(F.broadcast(enc.withColumnRenamed("_label", "_req_label")
+         .join(hint(enc.withColumnRenamed("_label", "_req_label")
                            .withColumnRenamed("_code", "_req_code")),
                F.col("biome") == F.col("_req_label"), "left")
-         .join(F.broadcast(enc.withColumnRenamed("_label", "_pb_label")
+         .join(hint(enc.withColumnRenamed("_label", "_pb_label")
                            .withColumnRenamed("_code", "_pb_code")),
                F.col("_place_biome") == F.col("_pb_label"), "left")
          .withColumn("_first", first_label))
@@ -158,7 +159,7 @@ def scenario_validation(requests: DataFrame, places: DataFrame, encoder: DataFra
 
     out = r.withColumn("status", status)
     out = out.withColumn("_biome", biome)
-    out = out.join(F.broadcast(enc.withColumnRenamed("_label", "_b_label")
+    out = out.join(hint(enc.withColumnRenamed("_label", "_b_label")
                                .withColumnRenamed("_code", "_b_code")),
                    F.col("_biome") == F.col("_b_label"), "left")
     return out.select(

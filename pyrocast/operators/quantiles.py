@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pyrocast.functions.measures import is_present
+from pyrocast.operators.broadcast import bounded_broadcast
 
 DEFAULT_BUCKETS = 256
 _GROUP = "_quantile_group"
@@ -87,7 +88,7 @@ def bucketed_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
     cut_points = [i / buckets for i in range(1, buckets)]
     bounds = values.groupBy(*groups).agg(
         F.percentile_approx("v", cut_points, 10 * buckets).alias("bounds"))
-    bucketed = (counts.join(F.broadcast(bounds), groups)
+    bucketed = (counts.join(bounded_broadcast(bounds), groups)
                 .withColumn("bucket", F.size(F.filter("bounds", lambda b: b < F.col("v"))))
                 .drop("bounds"))
 
@@ -101,7 +102,7 @@ def bucketed_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
 
     # 4. rank of each distinct value: rows before it, and through it
     within = Window.partitionBy(*groups, "bucket").orderBy("v")
-    ranked = (bucketed.join(F.broadcast(offsets.drop("bucket_rows", "n")), groups + ["bucket"])
+    ranked = (bucketed.join(bounded_broadcast(offsets.drop("bucket_rows", "n")), groups + ["bucket"])
               .withColumn("before", F.col("offset") + F.coalesce(F.sum("c").over(
                   within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
               .withColumn("through", F.col("before") + F.col("c"))
@@ -120,7 +121,7 @@ def bucketed_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
         r = ranked.alias("r")
         cond = [F.col(f"t.{g}") == F.col(f"r.{g}") for g in groups]
         cond += [F.col("r.before") <= F.col(f"t.{rank_col}"), F.col(f"t.{rank_col}") < F.col("r.through")]
-        joined = r.join(F.broadcast(t), cond)
+        joined = r.join(bounded_broadcast(t), cond)
         return joined.select(*[F.col(f"t.{g}").alias(g) for g in groups],
                              F.col("t.p").alias("p"), F.col("t.h").alias("h"),
                              F.col("t.lo").alias("lo"), F.col("r.v").alias(out))
@@ -177,6 +178,8 @@ def running_sum_below(df: DataFrame, order_col: str, value_col: str, out: str,
     cut_points = [i / buckets for i in range(1, buckets)]
     bounds = df.agg(F.percentile_approx(order_col, cut_points, 10 * buckets).alias("_bounds"))
     bounds = bounds.withColumn("_one", F.lit(1))
+    # One row of bucket bounds, and at most ``buckets`` offset rows: bounded
+    # by construction, so broadcast without a count.
     bucketed = (df.withColumn("_one", F.lit(1)).join(F.broadcast(bounds), "_one")
                 .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(order_col))))
                 .drop("_bounds", "_one"))

@@ -57,7 +57,7 @@ def flag_smallest(df: DataFrame, draw: str, tiebreak: Sequence[str], k: DataFram
     if isinstance(k, int):
         per_bucket = per_bucket.withColumn("_k", F.lit(k).cast("long"))
     else:
-        per_bucket = per_bucket.join(F.broadcast(k.withColumnRenamed("k", "_k")), groups, "left") \
+        per_bucket = per_bucket.join(bounded_broadcast(k.withColumnRenamed("k", "_k")), groups, "left") \
             .withColumn("_k", F.coalesce(F.col("_k"), F.lit(0)).cast("long"))
     per_bucket = per_bucket.withColumn("_need", F.col("_k") - F.col("_before")).select(
         *groups, "_bucket", "_in_bucket", "_need")

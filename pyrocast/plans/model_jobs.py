@@ -18,7 +18,7 @@ from pyrocast.operators import profiling, ranking, rollups
 from pyrocast.operators.features import (biome_encoder, map_places, map_scoring_inputs as scoring_inputs,
                                          scenario_validation as validate_requests)
 from pyrocast.operators.profiles import municipality_profile
-from pyrocast.operators.sampling import (classification_feature_table as encode_examples, exact_sample,
+from pyrocast.operators.sampling import (exact_sample,
                                          stratified_split as split_examples,
                                          synthesize_negatives as add_negatives)
 from pyrocast.operators.smote import smote
@@ -26,7 +26,7 @@ from pyrocast.plans import occurrence, risk_map, scenarios
 from pyrocast.plans.detection_jobs import stored_weekly
 from pyrocast.plans.weekly_upsert import WeeklyFactStore
 from pyrocast.schema import CLASSIFICATION_FEATURES, EXAMPLE_KEYS
-from pyrocast.session import work_root
+from pyrocast.session import ensure_checkpoint_dir, work_root
 from pyrocast.sources import bundle as B
 from pyrocast.sources import exports
 from pyrocast.sources.tables import read_detections, read_exports, read_requests
@@ -107,13 +107,14 @@ def scenario_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _examples(spark: SparkSession, folder: str) -> DataFrame:
-    positives = rollups.daily_rollup(read_detections(spark, folder))
-    return encode_examples(add_negatives(positives, occurrence.SEED))
+    return occurrence.examples_from(read_detections(spark, folder), occurrence.SEED)
 
 
 def synthesize_negatives(spark: SparkSession, folder: str) -> DataFrame:
     """Daily positives of the whole table plus one synthetic twin each."""
-    return add_negatives(rollups.daily_rollup(read_detections(spark, folder)), occurrence.SEED)
+    ensure_checkpoint_dir(spark)
+    positives = rollups.daily_rollup(read_detections(spark, folder)).checkpoint(eager=True)
+    return add_negatives(positives, occurrence.SEED)
 
 
 def classification_feature_table(spark: SparkSession, folder: str) -> DataFrame:

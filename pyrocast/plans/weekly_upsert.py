@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyrocast.operators.broadcast import bounded_broadcast
 from pyrocast.operators.cleaning import clean_detections
 from pyrocast.schema import WEEKLY_KEYS
 from pyrocast.streaming.detections import facts_from_partials, weekly_partials
@@ -61,7 +62,7 @@ class WeeklyFactStore:
         Returns how many batch dates were merged (0 when all were applied).
         """
         dated = detections.withColumn("batch_date", batch_date())
-        pending = dated.join(F.broadcast(self.applied()), "batch_date", "left_anti")
+        pending = dated.join(bounded_broadcast(self.applied()), "batch_date", "left_anti")
         dates = pending.select("batch_date").distinct()
         n_new = dates.count()
         if n_new == 0:
