@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pyrocast.functions.calendar import parse_pass_time
 from pyrocast.functions.measures import is_present
 from pyrocast.operators.cleaning import clean_detections, impute_median, with_calendar
 from pyrocast.schema import DAILY_KEYS, WEEKLY_KEYS
@@ -103,3 +104,34 @@ def daily_rollup(detections: DataFrame) -> DataFrame:
     examples of the occurrence classifier.
     """
     return daily_facts(with_calendar(impute_median(detections)))
+
+
+def place_month_totals(detections: DataFrame) -> DataFrame:
+    """One pass: rows and coordinate sums per (municipality, state, biome,
+    month), NULL kept as a value of each key. Biome, month and state counts
+    and centroids all roll up from this table, which is bounded by places x
+    biomes x 12 rather than by detections."""
+    parsed = detections.withColumn("month", F.month(parse_pass_time("pass_time")))
+    return parsed.groupBy("municipality", "state", "biome", "month").agg(
+        F.count(F.lit(1)).alias("detections"),
+        F.sum("latitude").alias("latitude_sum"), F.count("latitude").alias("latitude_n"),
+        F.sum("longitude").alias("longitude_sum"), F.count("longitude").alias("longitude_n"))
+
+
+def counts_from_totals(totals: DataFrame, key: str, ranked: bool = True) -> DataFrame:
+    """Detections per non-NULL ``key`` from place-month totals, optionally ranked."""
+    counts = (totals.where(F.col(key).isNotNull()).groupBy(key)
+              .agg(F.sum("detections").alias("detections")))
+    if not ranked:
+        return counts
+    order = Window.orderBy(F.col("detections").desc(), F.col(key).asc())
+    return counts.withColumn("position", F.row_number().over(order))
+
+
+def centroids_from_totals(totals: DataFrame) -> DataFrame:
+    """Mean coordinates per (municipality, state, biome) from place-month totals."""
+    keys = ["municipality", "state", "biome"]
+    return (totals.where(_not_null(*keys)).groupBy(*keys)
+            .agg(F.try_divide(F.sum("latitude_sum"), F.sum("latitude_n")).alias("latitude"),
+                 F.try_divide(F.sum("longitude_sum"), F.sum("longitude_n")).alias("longitude"),
+                 F.sum("detections").alias("detections")))

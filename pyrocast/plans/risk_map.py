@@ -5,9 +5,11 @@ folder out (model, encoder, thresholds, importances, counts, the risk map
 CSV). Downstream jobs (KPIs, rankings, what-if scoring, rescoring) read
 that bundle instead of retraining.
 
-The plan: one cleaning pass feeds the weekly rollup, which is written once
-to the bundle and read back, so the encoder, feature table, thresholds and
-profile all start from a stored table instead of re-running the rollup.
+The plan reads the detections twice: one pass feeds the weekly rollup,
+which is written once to the bundle and read back, so the encoder, feature
+table, thresholds and profile all start from a stored table; a second pass
+builds per-(place, biome, month) totals, from which the biome, month and
+state counts and the centroids roll up.
 """
 
 from __future__ import annotations
@@ -38,7 +40,7 @@ DEFAULT_AS_OF = dt.date(2025, 12, 31)
 
 # Version of the bundle layout; part of the reuse key, so a changed layout
 # is republished rather than misread.
-BUNDLE_FORMAT = 3
+BUNDLE_FORMAT = 4
 
 
 def publish_risk_map(spark: SparkSession, detections: DataFrame, out_dir: str,
@@ -76,10 +78,12 @@ def publish_risk_map(spark: SparkSession, detections: DataFrame, out_dir: str,
 
     B.write_table(importance.gain_importance(spark, f"{out_dir}/model/trees", REGRESSION_FEATURES),
                   out_dir, "importances")
-    B.write_table(rollups.count_by_biome(detections), out_dir, "count_by_biome")
-    B.write_table(rollups.count_by_month(detections), out_dir, "count_by_month")
-    B.write_table(rollups.count_by_state(detections), out_dir, "count_by_state")
-    B.write_table(rollups.municipality_centroids(detections), out_dir, "centroids")
+    B.write_table(rollups.place_month_totals(detections), out_dir, "place_month_totals")
+    totals = B.read_table(spark, out_dir, "place_month_totals")
+    B.write_table(rollups.counts_from_totals(totals, "biome"), out_dir, "count_by_biome")
+    B.write_table(rollups.counts_from_totals(totals, "month", ranked=False), out_dir, "count_by_month")
+    B.write_table(rollups.counts_from_totals(totals, "state"), out_dir, "count_by_state")
+    B.write_table(rollups.centroids_from_totals(totals), out_dir, "centroids")
 
     B.write_table(municipality_profile(weekly), out_dir, "profiles")
     profile = B.read_table(spark, out_dir, "profiles")

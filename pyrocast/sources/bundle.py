@@ -9,6 +9,7 @@ Layout under the bundle folder:
     thresholds/       (low, high)
     importances/      (feature, importance, position)
     holdout_metrics/  out-of-time error of the regressor
+    place_month_totals/  rows and coordinate sums per (place, biome, month)
     count_by_biome/, count_by_month/, count_by_state/
     centroids/        (municipality, state, biome, latitude, longitude, detections)
     weekly_facts/     the weekly rollup the model was trained on

@@ -91,3 +91,20 @@ def test_ingestion_report(spark):
     got = {r.source_file: (r.rows, r.parsed, r.late, r.max_lag_days, r.redelivered)
            for r in ingestion_report(spark.createDataFrame(full, DETECTION_SCHEMA)).collect()}
     assert got == {"f1.csv": (2, 2, 1, 4, 0), "f2.csv": (2, 1, 1, 8, 1)}
+
+
+def test_counts_and_centroids_from_place_month_totals(detections):
+    totals = rollups.place_month_totals(detections)
+    for key, direct in (("biome", rollups.count_by_biome), ("state", rollups.count_by_state)):
+        a = rollups.counts_from_totals(totals, key)
+        b = direct(detections)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    months = rollups.counts_from_totals(totals, "month", ranked=False)
+    assert months.exceptAll(rollups.count_by_month(detections)).count() == 0
+    got = {(r.municipality, r.state, r.biome): (r.latitude, r.longitude, r.detections)
+           for r in rollups.centroids_from_totals(totals).collect()}
+    want = {(r.municipality, r.state, r.biome): (r.latitude, r.longitude, r.detections)
+            for r in rollups.municipality_centroids(detections).collect()}
+    assert got.keys() == want.keys()
+    for k, (la, lo, n) in want.items():
+        assert got[k][0] == pytest.approx(la) and got[k][1] == pytest.approx(lo) and got[k][2] == n
