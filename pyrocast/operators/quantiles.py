@@ -155,16 +155,6 @@ def approx_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
             .select(*groups, "p", "quantile"))
 
 
-def quantile_scalars(df: DataFrame, value_col: str, probs: Sequence[float]) -> list[float | None]:
-    """Exact quantiles of a whole column as Python floats (None when empty).
-
-    Only ``len(probs)`` numbers reach the driver.
-    """
-    rows = exact_quantiles(df, value_col, probs).collect()
-    found = {round(r["p"], 12): r["quantile"] for r in rows}
-    return [found.get(round(float(p), 12)) for p in probs]
-
-
 def running_sum_below(df: DataFrame, order_col: str, value_col: str, out: str,
                       buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Add ``out``: the sum of ``value_col`` over rows whose ``order_col`` is
