@@ -52,7 +52,7 @@ def impute_median(df: DataFrame, cols: Sequence[str] = IMPUTED_MEASURES) -> Data
 
     A column with no valid values stays NULL. The medians are computed with
     the distributed exact quantile in one pass over all columns, then
-    applied as literals (one number per column reaches the driver).
+    applied as literals (one number per column reaches the Spark driver).
     """
     cleaned = df.withColumns({c: invalid_to_null(c) for c in cols})
     long = cleaned.select(F.explode(F.array(*[

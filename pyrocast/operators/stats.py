@@ -55,7 +55,7 @@ def approx_risk_thresholds(weekly: DataFrame, years: Sequence[int] = TRAIN_YEARS
 
 
 def threshold_values(thresholds: DataFrame) -> tuple[float, float]:
-    """The (low, high) pair as Python floats: one row reaches the driver."""
+    """The (low, high) pair as Python floats: one row reaches the Spark driver."""
     row = thresholds.first()
     return float(row["low"]), float(row["high"])
 
