@@ -2,7 +2,7 @@
 
 Each report is one scan: many conditional counts in a single ``agg``, then
 ``stack`` to one row per column. Only the schema, never data, is read on the
-driver.
+Spark driver.
 """
 
 from __future__ import annotations
