@@ -1,8 +1,8 @@
 """Exploration reports over raw detections: shape, types, quality and summaries.
 
 Each report is one scan: many conditional counts in a single ``agg``, then
-``stack`` to one row per column. Only the schema, never data, is read on the
-Spark driver.
+``stack`` to one row per column. Only the schema and per-column summaries
+(one row per column) reach the Spark driver.
 """
 
 from __future__ import annotations
