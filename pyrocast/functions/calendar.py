@@ -56,3 +56,9 @@ def cyclic(value: Column | str, period: int) -> tuple[Column, Column]:
     v = F.col(value) if isinstance(value, str) else value
     angle = v.cast("double") * (2.0 * math.pi / period)
     return F.sin(angle), F.cos(angle)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date in UTC of a timestamp, whatever the session time zone."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.to_date(F.convert_timezone(None, F.lit("UTC"), t.cast("timestamp_ntz")))

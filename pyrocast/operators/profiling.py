@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pyrocast.functions.calendar import parse_pass_time
+from pyrocast.functions.calendar import parse_pass_time, utc_date
 from pyrocast.functions.measures import is_present
 from pyrocast.operators.quantiles import approx_quantiles, exact_quantiles
 from pyrocast.schema import NUMERIC_COLUMNS
@@ -176,12 +176,11 @@ def ingestion_report(df: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> D
     and re-delivered rows (a detection id already delivered earlier, by
     ``ingested_at`` then file name, in this or another file).
 
-    Days are calendar days between the pass date and the load date in the
-    session time zone. The first delivery per id comes from a partial
+    Days are calendar days between the pass date and the load date in UTC. The first delivery per id comes from a partial
     aggregate, joined back on the id.
     """
     parsed = df.withColumn("_observed", parse_pass_time("pass_time"))
-    lag = F.datediff(F.to_date("ingested_at"), F.to_date("_observed"))
+    lag = F.datediff(utc_date("ingested_at"), F.to_date("_observed"))
     first = df.groupBy("detection_id").agg(F.min(F.struct("ingested_at", "source_file")).alias("_first"))
     tagged = parsed.join(first, "detection_id", "left").withColumn(
         "_again", F.struct("ingested_at", "source_file") > F.col("_first"))

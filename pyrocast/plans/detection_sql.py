@@ -430,3 +430,24 @@ UNION ALL
 SELECT 'train_oversampled', had_fire, (SELECT max(rows) FROM parts WHERE stage = 'train')
 FROM parts WHERE stage = 'train'
 """
+
+
+# Per export file: rows, parseable pass times, rows loaded 2+ days (UTC dates)
+# after the pass, the largest lag, and re-delivered detection ids.
+INGESTION_REPORT = "WITH " + PARSED_CTE + """, firsts AS (
+  SELECT detection_id, min(ingested_at) AS first_at FROM hotspot_detections GROUP BY detection_id
+), first_files AS (
+  SELECT h.detection_id, f.first_at, min(h.source_file) AS first_file
+  FROM hotspot_detections h JOIN firsts f ON h.detection_id = f.detection_id AND h.ingested_at = f.first_at
+  GROUP BY h.detection_id, f.first_at
+), tagged AS (
+  SELECT k.source_file, k.observed_at,
+    date_diff('day', CAST(observed_at AS DATE), CAST(timezone('UTC', k.ingested_at) AS DATE)) AS lag,
+    (k.ingested_at > f.first_at OR (k.ingested_at = f.first_at AND k.source_file > f.first_file)) AS again
+  FROM keyed k JOIN first_files f ON k.detection_id = f.detection_id
+)
+SELECT source_file, CAST(count(*) AS BIGINT) AS rows, CAST(count(observed_at) AS BIGINT) AS parsed,
+  CAST(count(*) FILTER (WHERE lag >= 2) AS BIGINT) AS late, max(lag) AS max_lag_days,
+  CAST(count(*) FILTER (WHERE again) AS BIGINT) AS redelivered
+FROM tagged GROUP BY source_file
+"""

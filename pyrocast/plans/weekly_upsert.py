@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyrocast.functions.calendar import utc_date
 from pyrocast.operators.broadcast import bounded_broadcast
 from pyrocast.operators.cleaning import clean_detections
 from pyrocast.schema import WEEKLY_KEYS
@@ -25,8 +26,8 @@ from pyrocast.streaming.snapshots import SnapshotTable
 
 
 def batch_date(col: str = "ingested_at") -> F.Column:
-    """The batch a detection belongs to: the calendar date it was loaded."""
-    return F.to_date(F.col(col))
+    """The batch a detection belongs to: the UTC calendar date it was loaded."""
+    return utc_date(col)
 
 
 def _merge(stored: DataFrame | None, partials: DataFrame) -> DataFrame:
