@@ -108,3 +108,11 @@ def test_counts_and_centroids_from_place_month_totals(detections):
     assert got.keys() == want.keys()
     for k, (la, lo, n) in want.items():
         assert got[k][0] == pytest.approx(la) and got[k][1] == pytest.approx(lo) and got[k][2] == n
+
+
+def test_map_place_is_smallest_state_and_biome_centroid(detections):
+    from pyrocast.operators.features import map_places
+    weekly = rollups.weekly_rollup(detections)
+    places = map_places(rollups.municipality_centroids(detections), profiles.municipality_profile(weekly))
+    rows = [(r.municipality, r.state, r.biome, r.latitude, r.longitude) for r in places.collect()]
+    assert rows == [("A", "X", "B1", -11.5, -51.5)]
