@@ -5,7 +5,8 @@ import os
 from pyspark.sql import functions as F
 
 from pyrocast.operators.cleaning import deduplicate_detections
-from pyrocast.operators.rollups import count_by_biome, municipality_centroids, weekly_rollup
+from pyrocast.operators.rollups import (count_by_biome, count_by_month, count_by_state,
+                                        municipality_centroids, weekly_rollup)
 from pyrocast.plans.weekly_upsert import WeeklyFactStore
 from pyrocast.sources.exports import ingest_lines
 from pyrocast.sources.tables import read_detections, read_exports
@@ -63,6 +64,9 @@ def test_running_totals_feed_counts(spark, small, workdir):
     assert _same(SD.totals_by(totals, "biome"), count_by_biome(d).select("biome", "detections"))
     published = spark.read.parquet(f"{workdir}/totals/count_by_biome")
     assert _same(published, count_by_biome(d).select("biome", "detections"))
+    assert _same(spark.read.parquet(f"{workdir}/totals/count_by_state"),
+                 count_by_state(d).select("state", "detections"))
+    assert _same(spark.read.parquet(f"{workdir}/totals/count_by_month"), count_by_month(d))
     centroids = spark.read.parquet(f"{workdir}/totals/centroids")
     expected = municipality_centroids(d)
     joined = centroids.alias("s").join(expected.alias("b"), ["municipality", "state", "biome"])
