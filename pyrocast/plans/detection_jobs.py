@@ -95,7 +95,8 @@ def daily_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def fire_risk_quantile(spark: SparkSession, folder: str, p: float = 0.2) -> DataFrame:
     """The exact p-quantile of daily mean fire risk."""
-    daily = rollups.daily_rollup(read_detections(spark, folder))
+    ensure_checkpoint_dir(spark)
+    daily = rollups.daily_rollup(read_detections(spark, folder)).checkpoint(eager=True)
     return stats.column_quantile(daily, "fire_risk_mean", p)
 
 
@@ -157,7 +158,7 @@ def target_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def risk_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     """Exact tier cut points from the training years."""
-    return stats.risk_thresholds(_weekly(spark, folder))
+    return stats.risk_thresholds(stored_weekly(spark, folder))
 
 
 def approx_risk_thresholds(spark: SparkSession, folder: str) -> DataFrame:
