@@ -8,8 +8,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every pyrocast session wants: adaptive execution for runtime
-# re-planning (partition coalescing, skew-join splitting) and UTC wall time.
+# re-planning (partition coalescing, skew-join splitting), UTC wall time, and
+# removal of the session's own checkpoint files once nothing references them.
 DEFAULT_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
