@@ -104,3 +104,15 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] = DAILY_MEASURES) -> D
         entries.append(F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), r.alias("corr")))
         entries.append(F.struct(F.lit(cols[j]).alias("col_a"), F.lit(cols[i]).alias("col_b"), r.alias("corr")))
     return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.col_a", "e.col_b", "e.corr")
+
+
+def seasonal_intensity(weekly: DataFrame, years: Sequence[int] = TRAIN_YEARS, p: float = 0.9) -> DataFrame:
+    """Per biome and calendar month over ``years``: weekly rows, mean weekly
+    FRP and its exact interpolated ``p`` quantile, the seasonal profile the
+    forecasts learn from."""
+    rows = train_rows(weekly, years)
+    means = rows.groupBy("biome", "month").agg(F.count(F.lit(1)).alias("weekly_rows"),
+                                               F.avg("frp_mean").alias("frp_mean"))
+    high = exact_quantiles(rows, "frp_mean", [p], ["biome", "month"]).select(
+        "biome", "month", F.col("quantile").alias("frp_p90"))
+    return means.join(high, ["biome", "month"], "left")

@@ -175,3 +175,8 @@ def observed_weekly_tiers(spark: SparkSession, folder: str) -> DataFrame:
 def ingestion_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per export file: rows, parseable, late-loaded and re-delivered rows."""
     return profiling.ingestion_report(read_detections(spark, folder))
+
+
+def seasonal_intensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and P90 weekly FRP per biome and month over the training years."""
+    return stats.seasonal_intensity(stored_weekly(spark, folder))

@@ -451,3 +451,11 @@ SELECT source_file, CAST(count(*) AS BIGINT) AS rows, CAST(count(observed_at) AS
   CAST(count(*) FILTER (WHERE again) AS BIGINT) AS redelivered
 FROM tagged GROUP BY source_file
 """
+
+
+# Mean and P90 of weekly mean FRP per biome and calendar month, 2023-2024.
+SEASONAL_INTENSITY = "WITH " + WEEKLY_CTE + """
+SELECT biome, month, CAST(count(*) AS BIGINT) AS weekly_rows, avg(frp_mean) AS frp_mean,
+       quantile_cont(frp_mean, 0.9) AS frp_p90
+FROM weekly WHERE year IN (2023, 2024) GROUP BY biome, month
+"""

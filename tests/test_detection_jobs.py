@@ -12,7 +12,8 @@ CHECKED = [
     "weekly_rollup", "daily_rollup", "municipality_profile", "place_profile", "chronological_profile",
     "describe_numeric", "daily_correlation_matrix", "fire_risk_quantile", "deduplicate_detections",
     "detection_quality_report", "impute_dry_days_fire_risk", "sorted_domains", "distinct_satellites",
-    "table_shape", "column_profile", "namesake_report", "ingestion_report", "biome_encoder", "regression_feature_table",
+    "table_shape", "column_profile", "namesake_report", "ingestion_report", "seasonal_intensity",
+    "biome_encoder", "regression_feature_table",
     "target_distribution", "risk_thresholds", "observed_weekly_tiers",
 ]
 
