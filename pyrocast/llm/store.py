@@ -1,0 +1,19 @@
+"""Tables that a job writes once and reads several times."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from pyrocast.session import new_work_folder
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh folder of the shared work folder, and read again.
+
+    It survives lost executors and cuts the lineage. The folder stays until
+    the work folder is cleaned, since results may still be reading it.
+    """
+    spark = df.sparkSession
+    folder = new_work_folder(spark, name)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
