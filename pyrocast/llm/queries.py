@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pyrocast.llm import decontamination, packing, quality_rules, token_counts
+from pyrocast.llm import decontamination, packing, quality_rules, secret_scan, token_counts
 from pyrocast.llm.vocabulary import tokenizer_file
 from pyrocast.sources.tables import read_table
 
@@ -29,3 +29,8 @@ def contamination_job(spark: SparkSession, folder: str) -> DataFrame:
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measurements, failed rules and verdict of every document."""
     return quality_rules.quality_report(read_table(spark, folder, "documents"))
+
+
+def secrets_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, told apart from widely copied examples."""
+    return secret_scan.secret_report(read_table(spark, folder, "documents"))
