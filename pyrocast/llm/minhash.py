@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import numpy as np
 
+from pyrocast.llm.words import scramble
+
 RING = 1 << 20
 _MAX_COORDINATES = 1 << 10
 _SLICE = 1 << 10  # shingles looked up at a time
 
 _numbers = np.random.Generator(np.random.PCG64(11)).permutation(RING).astype(np.uint32)
-_ring = np.lib.stride_tricks.sliding_window_view(np.concatenate((_numbers, _numbers[:_MAX_COORDINATES])), 1)[:, 0]
+_ring = np.concatenate((_numbers, _numbers[:_MAX_COORDINATES]))
 
 
 def signature(shingles: np.ndarray, coordinates: int) -> np.ndarray:
@@ -31,8 +33,6 @@ def signature(shingles: np.ndarray, coordinates: int) -> np.ndarray:
 
 def band_keys(lowest: np.ndarray, rows: int) -> np.ndarray:
     """One 64-bit key for each band of ``rows`` coordinates."""
-    from pyrocast.llm.words import scramble
-
     bands = lowest.reshape(-1, rows).astype(np.uint64)
     keys = np.arange(len(bands), dtype=np.uint64)
     for column in bands.T:

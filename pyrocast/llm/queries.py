@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pyrocast.llm import decontamination, packing, quality_rules, secret_scan, token_counts
+from pyrocast.llm import decontamination, near_duplicates, packing, quality_rules, secret_scan, token_counts
 from pyrocast.llm.vocabulary import tokenizer_file
 from pyrocast.sources.tables import read_table
 
@@ -34,3 +34,8 @@ def quality_job(spark: SparkSession, folder: str) -> DataFrame:
 def secrets_job(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document, told apart from widely copied examples."""
     return secret_scan.secret_report(read_table(spark, folder, "documents"))
+
+
+def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose five-word shingles overlap by 85 percent or more."""
+    return near_duplicates.group_documents(read_table(spark, folder, "documents"))
