@@ -9,15 +9,12 @@ without comparing all members of a large group with each other.
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pyrocast.llm.components import connected_components
-from pyrocast.llm.minhash import band_keys, signature
+from pyrocast.llm.banding import MEMBERS, SIGNED, list_array, set_key, signed, similar_components
 from pyrocast.llm.store import stored
 from pyrocast.llm.words import hash_words, shingles
 
@@ -27,58 +24,25 @@ THRESHOLD = 85  # percent of the union
 BANDS, ROWS = 40, 8
 
 
-def _list_array(parts: list[np.ndarray]) -> pa.Array:
-    """Arrays of 64-bit numbers as one Arrow column of lists."""
-    offsets = np.concatenate(([0], np.cumsum([len(part) for part in parts]))).astype(np.int32)
-    flat = np.concatenate(parts) if parts else np.zeros(0, np.uint64)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64)))
-
-
 def shingle_sets(texts, width: int = WIDTH) -> list[np.ndarray]:
     """The set of each text as sorted hashes of its shingles."""
     words = hash_words(texts)
     return [np.unique(shingles(words.hashes[a:b], width)) for a, b in zip(words.bounds, words.bounds[1:])]
 
 
-def set_key(members: np.ndarray) -> bytes | None:
-    """A 128-bit digest that stands for the set; none for an empty set."""
-    return hashlib.blake2b(members.tobytes(), digest_size=16).digest() if len(members) else None
-
-
-def _signatures(batches):
+def _sign(batches):
     for batch in batches:
-        sets = shingle_sets(batch.column(1))
-        bands = [band_keys(signature(s, BANDS * ROWS), ROWS) if len(s) else s for s in sets]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-             pa.array([set_key(s) for s in sets], pa.binary()), _list_array(bands)],
-            names=["doc_id", "n_shingles", "key", "bands"])
+        columns = signed(shingle_sets(batch.column(1)), BANDS, ROWS)
+        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "size", "key", "bands", "sketch"])
 
 
 def _members(batches):
     for batch in batches:
         sets = shingle_sets(batch.column(1))
-        yield pa.RecordBatch.from_arrays([pa.array([set_key(s) for s in sets], pa.binary()), _list_array(sets)],
+        yield pa.RecordBatch.from_arrays([pa.array([set_key(s) for s in sets], pa.binary()), list_array(sets)],
                                          names=["key", "members"])
 
 
-def _similar_sizes(a: str, b: str, threshold: int) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * threshold
-
-
-def confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame, threshold: int) -> DataFrame:
-    """The pairs (a, b) of class keys whose full sets are similar enough."""
-    pairs = stored(pairs, "candidate-pairs")
-    wanted = pairs.select(F.col("a").alias("key")).unionByName(pairs.select(F.col("b").alias("key"))).distinct()
-    ids = wanted.join(classes, "key").select("doc_id").distinct()
-    sets = stored(docs.join(ids, "doc_id", "left_semi").select("doc_id", "text")
-                  .mapInArrow(_members, "key binary, members array<long>").dropDuplicates(["key"]), "shingle-sets")
-    left, right = (sets.select(F.col("key").alias(k), F.col("members").alias(f"in_{k}")) for k in "ab")
-    common = F.size(F.array_intersect("in_a", "in_b"))
-    union = F.size("in_a") + F.size("in_b") - common
-    return pairs.join(left, "a").join(right, "b").where(common * 100 >= union * threshold).select("a", "b")
-
-
 def group_documents(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """Every document's group: (doc_id, n_shingles, component_id, kept).
 
@@ -90,33 +54,20 @@ def group_documents(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     the group of an equal text, if there is one, and is not kept then.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = stored(docs.mapInArrow(_signatures, "doc_id long, n_shingles long, key binary, bands array<long>"), "signatures")
+    rows = stored(docs.mapInArrow(_sign, f"doc_id long, {SIGNED}"), "signatures")
     classes = stored(rows.where("key is not null and doc_id is not null").groupBy("key")
-                     .agg(F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("size"),
-                          F.any_value("bands").alias("bands")), "classes")
-    buckets = classes.select("key", "size", F.explode("bands").alias("band"))
-    first = buckets.groupBy("band").agg(F.min(F.struct("key", "size")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = stored(buckets.join(first, "band").select("band", "key", "size", "first"), "shared-bands")
-    stars = (shared.where((F.col("key") != F.col("first.key")) & _similar_sizes("size", "first.size", threshold))
-             .select(F.col("first.key").alias("a"), F.col("key").alias("b")).distinct())
+                     .agg(F.min("doc_id").alias("doc_id"), *[F.any_value(c).alias(c) for c in ("size", "bands", "sketch")]), "classes")
     names = classes.select("key", "doc_id")
-    links = stored(confirm(stars, names, docs, threshold), "links")
-
-    roots = connected_components(links)
-    placed = (shared.select("band", "key", "size").join(roots.withColumnRenamed("node", "key"), "key", "left")
-              .withColumn("root", F.coalesce("root", "key")))
-    mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band")
-    placed = stored(placed.join(mixed, "band"), "unjoined-bands")
-    l, r = placed.alias("l"), placed.alias("r")
-    open_pairs = (l.join(r, F.expr("l.band = r.band and l.key < r.key and l.root <> r.root") & _similar_sizes("l.size", "r.size", threshold))
-                  .select(F.col("l.key").alias("a"), F.col("r.key").alias("b")).distinct().join(stars, ["a", "b"], "left_anti"))
-    more = confirm(open_pairs, names, docs, threshold)
-    roots = connected_components(links.unionByName(more)).withColumnRenamed("node", "key")
 
+    def members_of(keys: DataFrame) -> DataFrame:
+        ids = names.join(keys, "key").select("doc_id").distinct()
+        return docs.join(ids, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_members, MEMBERS)
+
+    roots = similar_components(classes, members_of, threshold, BANDS * ROWS)
     grouped = names.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
     smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     groups = grouped.join(smallest, "root").select("key", "component_id")
-    return (rows.select("doc_id", "n_shingles", "key").join(groups, "key", "left")
+    return (rows.select("doc_id", F.col("size").alias("n_shingles"), "key").join(groups, "key", "left")
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
             .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 

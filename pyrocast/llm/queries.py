@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pyrocast.llm import decontamination, near_duplicates, packing, quality_rules, secret_scan, token_counts
+from pyrocast.llm import decontamination, near_duplicates, packing, paragraphs, quality_rules, secret_scan, token_counts
 from pyrocast.llm.vocabulary import tokenizer_file
 from pyrocast.sources.tables import read_table
 
@@ -39,3 +39,8 @@ def secrets_job(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by 85 percent or more."""
     return near_duplicates.group_documents(read_table(spark, folder, "documents"))
+
+
+def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Paragraphs that repeat an earlier document's, with the place that is kept."""
+    return paragraphs.repeated_paragraphs(read_table(spark, folder, "documents"))
