@@ -85,7 +85,7 @@ def _matcher(benchmark):
     def match(texts: pd.Series) -> pd.DataFrame:
         return find_spans(pa.array(texts, pa.large_string()), benchmark.value)
 
-    return match
+    return match.asNondeterministic()  # else a filter on the result runs it twice
 
 
 def _merged(matches: pd.Series) -> pd.DataFrame:

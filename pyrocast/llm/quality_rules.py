@@ -113,4 +113,6 @@ def keep_good(docs: DataFrame, policy: str = CURRENT) -> DataFrame:
     """The documents that pass a policy, with their own columns."""
     own = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("doc")
     judged = ledger(docs.select(own, F.col("text").alias("text")))
-    return judged.where(~fails((*BASE, *POLICIES[policy]))).select("doc.*")
+    # A plain filter would be moved below the measurements and repeat them for every condition.
+    passed = F.when(~fails((*BASE, *POLICIES[policy])), F.array("doc"))
+    return judged.select(F.explode(passed).alias("doc")).select("doc.*")

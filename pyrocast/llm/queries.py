@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pyrocast.llm import decontamination, near_duplicates, packing, paragraphs, quality_rules, secret_scan, token_counts
+from pyrocast.llm import (
+    decontamination, hidden_markov, near_duplicates, packing, paragraphs, quality_rules, secret_scan, token_counts,
+)
 from pyrocast.llm.vocabulary import tokenizer_file
 from pyrocast.sources.tables import read_table
 
@@ -44,3 +46,8 @@ def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Paragraphs that repeat an earlier document's, with the place that is kept."""
     return paragraphs.repeated_paragraphs(read_table(spark, folder, "documents"))
+
+
+def language_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a hidden Markov model of the corpus."""
+    return hidden_markov.score_documents(read_table(spark, folder, "documents"))
