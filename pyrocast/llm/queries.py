@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pyrocast.llm import (
-    decontamination, hidden_markov, near_duplicates, packing, paragraphs, quality_rules, secret_scan, token_counts,
+    decontamination, hidden_markov, near_duplicates, packing, paragraphs, quality_rules, secret_scan, substring_dedup,
+    token_counts,
 )
 from pyrocast.llm.vocabulary import tokenizer_file
 from pyrocast.sources.tables import read_table
@@ -51,3 +52,8 @@ def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability under a hidden Markov model of the corpus."""
     return hidden_markov.score_documents(read_table(spark, folder, "documents"))
+
+
+def substring_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the 50-byte strings of earlier ones."""
+    return substring_dedup.remove_repeats(read_table(spark, folder, "documents"))
