@@ -1,6 +1,6 @@
 """Exact removal of byte strings that occur in an earlier document.
 
-Every window of 50 bytes is represented by the smallest hashed 16-byte
+Every window of 50 bytes is represented by the smallest hashed 24-byte
 string in it, its anchor, so equal windows share an anchor wherever they
 stand. Neighbouring windows with one anchor form a segment. Segments whose
 anchor occurs in two documents or more are dealt to shards by anchor; each
@@ -20,7 +20,7 @@ from pyrocast.llm.suffix_array import common_prefixes, suffix_array
 from pyrocast.llm.words import scramble
 
 LENGTH = 50
-_GRAM = 16
+_GRAM = 24
 _BLOCK = 1 << 20  # bytes of a text looked at together; positions fit into the low bits of a hash
 # Bytes of distinct segments that are sorted together; one anchor's are never parted.
 SHARD_BYTES = 1 << 21
@@ -35,10 +35,10 @@ def segments(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for low in range(0, len(data) - LENGTH + 1, _BLOCK - LENGTH + 1):
         block = data[low:low + _BLOCK].astype(np.uint64)
         grams = block
-        for width in (1, 2, 4, 8):  # hashes of 2, 4, 8 and 16 bytes
+        for width in (1, 2, 4, 8, 8):  # hashes of 2, 4, 8, 16 and 24 bytes
             grams = scramble(grams[:-width] * _FACTOR + grams[width:])
         least = (grams & ~np.uint64(_BLOCK - 1)) | np.arange(len(grams), dtype=np.uint64)
-        for width in (1, 2, 4, 8, 16, LENGTH - _GRAM + 1 - 32):
+        for width in (1, 2, 4, 8, LENGTH - _GRAM + 1 - 16):
             least = np.minimum(least[:-width], least[width:])
         cuts = np.concatenate(([0], np.flatnonzero(np.diff(least)) + 1, [len(least)]))
         anchors = grams[(least[cuts[:-1]] & np.uint64(_BLOCK - 1)).astype(np.int64)]
