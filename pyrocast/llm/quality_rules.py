@@ -79,7 +79,7 @@ def ledger(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
 def mask(rules: tuple[str, ...]) -> int:
     """The bits of the named rules."""
-    return sum(1 << list(RULES).index(rule) for rule in rules)
+    return sum(1 << list(RULES).index(rule) for rule in set(rules))
 
 
 def fails(rules: tuple[str, ...]) -> Column:
