@@ -200,9 +200,11 @@ def export_file_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_facts_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge detections day by day into a stored weekly table; re-applying is a no-op."""
+    """Merge detections, a year of loads after the other, into a stored weekly table; re-applying is a no-op."""
     store = WeeklyFactStore(spark, f"{work_root(spark)}/weekly-store-{uuid.uuid4().hex[:12]}")
     detections = read_detections(spark, folder)
-    store.apply(detections)
+    years = detections.select(F.year("ingested_at").alias("year")).distinct().orderBy("year").collect()
+    for row in years:
+        store.apply(detections.where(F.year("ingested_at") == row["year"]))
     store.apply(detections)
     return store.facts()

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +31,7 @@ from pyrocast.operators.stats import risk_thresholds, threshold_values
 from pyrocast.schema import REGRESSION_FEATURES
 from pyrocast.session import work_root
 from pyrocast.sources import bundle as B
-from pyrocast.sources.tables import read_detections
+from pyrocast.sources.tables import read_detections, table_fingerprint
 
 # Forecast date used when none is given: the day after the detections end,
 # so the map forecasts the first week of 2026.
@@ -113,7 +112,7 @@ def bundle_folder(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_
     Bundles live under the shared work folder; a complete bundle (one with
     a manifest) is reused, so every downstream job scores with the same model.
     """
-    key = hashlib.sha256(f"{BUNDLE_FORMAT}|{os.path.abspath(folder)}|{as_of}|{params}"
+    key = hashlib.sha256(f"{BUNDLE_FORMAT}|{table_fingerprint(read_detections(spark, folder))}|{as_of}|{params}"
                          .encode()).hexdigest()[:16]
     root = f"{work_root(spark)}/bundles/{key}"
     if B.read_manifest(spark, root) is None:

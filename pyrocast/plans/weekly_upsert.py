@@ -3,8 +3,9 @@
 Each day's newly loaded detections (one calendar date of ``ingested_at``)
 form a batch. The stored table keeps, per weekly key, the sums, counts and
 maxima its means need, so a batch merges by key: new keys are inserted and
-existing keys combined. Applied batch dates are recorded with every
-snapshot, so re-applying a batch is a no-op and a rerun after a stop picks
+existing keys combined. Every snapshot records up to which load time each
+date is merged, so re-applying a batch is a no-op, rows loaded later on a
+date that was merged halfway are still added, and a rerun after a stop picks
 up where it left off.
 
 Merging is associative and commutative, so several pending days can be
@@ -43,7 +44,7 @@ def _merge(stored: DataFrame | None, partials: DataFrame) -> DataFrame:
 
 
 class WeeklyFactStore:
-    """The stored weekly partials plus the set of applied batch dates."""
+    """The stored weekly partials plus how far each batch date is merged."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -51,27 +52,30 @@ class WeeklyFactStore:
         self.table = SnapshotTable(spark, f"{self.root}/partials", WEEKLY_KEYS)
 
     def applied(self) -> DataFrame:
-        """Applied batch dates: (batch_date)."""
+        """How far each date is merged: (batch_date, merged_until)."""
         version = self.table.latest_batch()
         if version is None:
-            return self.spark.createDataFrame([], "batch_date date")
+            return self.spark.createDataFrame([], "batch_date date, merged_until timestamp")
         return self.spark.read.parquet(f"{self.root}/applied/{version}")
 
     def apply(self, detections: DataFrame) -> int:
-        """Merge every not-yet-applied batch date found in ``detections``.
+        """Merge the rows of ``detections`` loaded after what their date has merged.
 
-        Returns how many batch dates were merged (0 when all were applied).
+        Returns how many batch dates gave new rows (0 when all were applied).
         """
         dated = detections.withColumn("batch_date", batch_date())
-        pending = dated.join(bounded_broadcast(self.applied()), "batch_date", "left_anti")
-        dates = pending.select("batch_date").distinct()
+        applied = self.applied()
+        pending = (dated.join(bounded_broadcast(applied), "batch_date", "left")
+                   .where("merged_until IS NULL OR ingested_at > merged_until").drop("merged_until"))
+        dates = pending.groupBy("batch_date").agg(F.max("ingested_at").alias("merged_until"))
         n_new = dates.count()
         if n_new == 0:
             return 0
         version = (self.table.latest_batch() or 0) + 1
         partials = weekly_partials(clean_detections(pending.drop("batch_date")))
         merged = _merge(self.table.read(), partials)
-        self.applied().unionByName(dates).write.mode("overwrite").parquet(f"{self.root}/applied/{version}")
+        until = applied.unionByName(dates).groupBy("batch_date").agg(F.max("merged_until").alias("merged_until"))
+        until.write.mode("overwrite").parquet(f"{self.root}/applied/{version}")
         self.table.commit(merged, version)
         return n_new
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DETECTIONS = "hotspot_detections"
 EXPORTS = "detection_exports"
@@ -19,6 +20,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def table_fingerprint(df: DataFrame) -> str:
+    """Changes whenever the files behind ``df`` do: their paths, sizes and modification times."""
+    files = df.select(F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")).distinct()
+    count, total = files.agg(F.count("file"), F.sum(F.col("file").cast("decimal(38,0)"))).first()
+    return f"{count}-{total}"
+
+
 def read_detections(spark: SparkSession, folder: str) -> DataFrame:
     """The raw detection table, one row per delivered detection."""
     return read_table(spark, folder, DETECTIONS)

@@ -12,11 +12,11 @@ from pyrocast.functions.risk import date_text, risk_gauge, risk_tier, tier_sever
 def test_parse_pass_time_accepts_only_real_strict_timestamps(spark):
     texts = ["2024-12-30 12:00:00", "2024-02-30 10:00:00", "2024-2-3 01:02:03", "12/01/2024 10:00",
              "", None, "2024-01-01 24:00:00", "2024-01-01 10:00:60", " 2024-01-01 10:00:00",
-             "not a date", "2024-02-29 23:59:59"]
+             "not a date", "2024-02-29 23:59:59", "2024-01-02 10:00:00\n"]
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(parse_pass_time("s")).collect()]
     assert got == [dt.datetime(2024, 12, 30, 12), None, None, None, None, None, None, None, None,
-                   None, dt.datetime(2024, 2, 29, 23, 59, 59)]
+                   None, dt.datetime(2024, 2, 29, 23, 59, 59), None]
 
 
 def test_iso_week_pairs_with_calendar_year(spark):

@@ -9,7 +9,7 @@ from pyrocast.operators.rollups import (count_by_biome, count_by_month, count_by
                                         municipality_centroids, weekly_rollup)
 from pyrocast.plans.weekly_upsert import WeeklyFactStore
 from pyrocast.sources.exports import ingest_lines
-from pyrocast.sources.tables import read_detections, read_exports
+from pyrocast.sources.tables import read_detections, read_exports, table_fingerprint
 from pyrocast.streaming import detections as SD
 from pyrocast.streaming import exports as SE
 
@@ -114,3 +114,31 @@ def test_weekly_store_is_idempotent_and_equals_batch(spark, small, workdir):
     joined = facts.alias("s").join(expected.alias("b"), ["week", "municipality", "state", "year", "month", "biome"])
     assert facts.count() == expected.count() == joined.count()
     assert joined.where(F.abs(F.col("s.frp_mean") - F.col("b.frp_mean")) > 1e-9).count() == 0
+
+
+def _merged_rows(store):
+    return store.table.read().agg(F.sum("rows")).first()[0]
+
+
+def test_rows_loaded_later_on_a_merged_date_are_added(spark, small, workdir):
+    store = WeeklyFactStore(spark, f"{workdir}/store")
+    detections = read_detections(spark, small)
+    day = F.to_date("ingested_at")
+    busiest = detections.groupBy(day.alias("day")).count().orderBy(F.desc("count"), "day").first()["day"]
+    full = detections.where(day == busiest)
+    middle = full.agg(F.percentile_approx("ingested_at", 0.5)).first()[0]
+    store.apply(full.where(F.col("ingested_at") <= middle))
+    half = _merged_rows(store)
+    store.apply(full)
+    everything = WeeklyFactStore(spark, f"{workdir}/other")
+    everything.apply(full)
+    assert half < _merged_rows(store) == _merged_rows(everything)
+    assert store.apply(full) == 0
+
+
+def test_fingerprint_follows_the_files(spark, workdir):
+    spark.range(3).write.parquet(f"{workdir}/t")
+    before = table_fingerprint(spark.read.parquet(f"{workdir}/t"))
+    assert before == table_fingerprint(spark.read.parquet(f"{workdir}/t"))
+    spark.range(4).write.mode("overwrite").parquet(f"{workdir}/t")
+    assert before != table_fingerprint(spark.read.parquet(f"{workdir}/t"))
