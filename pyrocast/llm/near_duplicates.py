@@ -22,6 +22,7 @@ WIDTH = 5
 THRESHOLD = 85  # percent of the union
 # A pair at the threshold shares no band once in 300,000 times.
 BANDS, ROWS = 40, 8
+PARITY_BITS = 512
 
 
 def shingle_sets(texts, width: int = WIDTH) -> list[np.ndarray]:
@@ -32,8 +33,8 @@ def shingle_sets(texts, width: int = WIDTH) -> list[np.ndarray]:
 
 def _sign(batches):
     for batch in batches:
-        columns = signed(shingle_sets(batch.column(1)), BANDS, ROWS)
-        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "size", "key", "bands", "sketch"])
+        columns = signed(shingle_sets(batch.column(1)), BANDS, ROWS, PARITY_BITS)
+        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "size", "key", "bands", "sketch", "parity"])
 
 
 def _members(batches):
@@ -56,14 +57,14 @@ def group_documents(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = stored(docs.mapInArrow(_sign, f"doc_id long, {SIGNED}"), "signatures")
     classes = stored(rows.where("key is not null and doc_id is not null").groupBy("key")
-                     .agg(F.min("doc_id").alias("doc_id"), *[F.any_value(c).alias(c) for c in ("size", "bands", "sketch")]), "classes")
+                     .agg(F.min("doc_id").alias("doc_id"), *[F.any_value(c).alias(c) for c in ("size", "bands", "sketch", "parity")]), "classes")
     names = classes.select("key", "doc_id")
 
     def members_of(keys: DataFrame) -> DataFrame:
         ids = names.join(keys, "key").select("doc_id").distinct()
         return docs.join(ids, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_members, MEMBERS)
 
-    roots = similar_components(classes, members_of, threshold, BANDS * ROWS)
+    roots = similar_components(classes, members_of, threshold, BANDS * ROWS, PARITY_BITS)
     grouped = names.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
     smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     groups = grouped.join(smallest, "root").select("key", "component_id")

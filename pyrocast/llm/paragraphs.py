@@ -21,6 +21,7 @@ WIDTH = 5
 THRESHOLD = 80
 # A pair at the threshold shares no band once in 3,000 times.
 BANDS, ROWS = 20, 5
+PARITY_BITS = 128
 # Shorter paragraphs are headings and phrases that different texts may share.
 MIN_WORDS = 10
 
@@ -44,8 +45,8 @@ def _sign(min_words: int):
             text, number, n_words, sets = _paragraphs(batch.column(1), min_words)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(text)), pa.array(number, pa.int64()), pa.array(n_words, pa.int64()),
-                 *signed(sets, BANDS, ROWS)],
-                names=["doc_id", "paragraph", "n_words", "size", "key", "bands", "sketch"])
+                 *signed(sets, BANDS, ROWS, PARITY_BITS)],
+                names=["doc_id", "paragraph", "n_words", "size", "key", "bands", "sketch", "parity"])
 
     return sign
 
@@ -71,14 +72,14 @@ def repeated_paragraphs(docs: DataFrame, threshold: int = THRESHOLD, min_words:
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = stored(docs.mapInArrow(_sign(min_words), f"doc_id long, paragraph long, n_words long, {SIGNED}"), "paragraphs")
     place = F.struct("doc_id", "paragraph")
-    classes = stored(rows.groupBy("key").agg(F.min(place).alias("place"), *[F.any_value(c).alias(c) for c in ("size", "bands", "sketch")]), "classes")
+    classes = stored(rows.groupBy("key").agg(F.min(place).alias("place"), *[F.any_value(c).alias(c) for c in ("size", "bands", "sketch", "parity")]), "classes")
     names = classes.select("key", "place")
 
     def members_of(keys: DataFrame) -> DataFrame:
         ids = names.join(keys, "key").select("place.doc_id").distinct()
         return docs.join(ids, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_members(min_words), MEMBERS)
 
-    roots = similar_components(classes, members_of, threshold, BANDS * ROWS)
+    roots = similar_components(classes, members_of, threshold, BANDS * ROWS, PARITY_BITS)
     grouped = names.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
     first = grouped.groupBy("root").agg(F.min("place").alias("kept"))
     kept = grouped.join(first, "root").select("key", "kept")
