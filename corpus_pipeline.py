@@ -13,6 +13,9 @@ from pyrocast.llm.store import stored
 from pyrocast.llm.vocabulary import tokenizer_file
 from pyrocast.sources.tables import read_table
 
+# Percent of their shingles' union that two documents share when one of them is enough for training.
+SIMILAR = 80
+
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the current quality policy."""
@@ -21,7 +24,7 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def deduplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    return near_duplicates.drop_near_duplicates(docs, SIMILAR)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,8 @@ without comparing all members of a large group with each other.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,21 +22,35 @@ from pyrocast.llm.words import hash_words, shingles
 
 WIDTH = 5
 THRESHOLD = 85  # percent of the union
-# A pair at the threshold shares no band once in 300,000 times.
-BANDS, ROWS = 40, 8
+# How often a pair at the threshold may share no band.
+MISSED = 1 / 300_000
+MOST_BANDS, MOST_ROWS = 42, 8
 PARITY_BITS = 512
 
 
+def bands_for(threshold: int) -> tuple[int, int]:
+    """Bands and their rows: the widest bands of which few are enough to find pairs at the threshold."""
+    for rows in range(MOST_ROWS, 0, -1):
+        shared = min((threshold / 100) ** rows, 0.999)
+        bands = math.ceil(math.log(MISSED) / math.log(1 - shared))
+        if bands <= MOST_BANDS:
+            break
+    return bands, rows
+
+
 def shingle_sets(texts, width: int = WIDTH) -> list[np.ndarray]:
     """The set of each text as sorted hashes of its shingles."""
     words = hash_words(texts)
     return [np.unique(shingles(words.hashes[a:b], width)) for a, b in zip(words.bounds, words.bounds[1:])]
 
 
-def _sign(batches):
-    for batch in batches:
-        columns = signed(shingle_sets(batch.column(1)), BANDS, ROWS, PARITY_BITS)
-        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "size", "key", "bands", "sketch", "parity"])
+def _sign(bands: int, rows: int):
+    def sign(batches):
+        for batch in batches:
+            columns = signed(shingle_sets(batch.column(1)), bands, rows, PARITY_BITS)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "size", "key", "bands", "sketch", "parity"])
+
+    return sign
 
 
 def _members(batches):
@@ -55,7 +71,8 @@ def group_documents(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     the group of an equal text, if there is one, and is not kept then.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = stored(docs.mapInArrow(_sign, f"doc_id long, {SIGNED}"), "signatures")
+    n_bands, band_rows = bands_for(threshold)
+    rows = stored(docs.mapInArrow(_sign(n_bands, band_rows), f"doc_id long, {SIGNED}"), "signatures")
     classes = stored(rows.where("key is not null and doc_id is not null").groupBy("key")
                      .agg(F.min("doc_id").alias("doc_id"), *[F.any_value(c).alias(c) for c in ("size", "bands", "sketch", "parity")]), "classes")
     names = classes.select("key", "doc_id")
@@ -64,7 +81,7 @@ def group_documents(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
         ids = names.join(keys, "key").select("doc_id").distinct()
         return docs.join(ids, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_members, MEMBERS)
 
-    roots = similar_components(classes, members_of, threshold, BANDS * ROWS, PARITY_BITS)
+    roots = similar_components(classes, members_of, threshold, n_bands * band_rows, PARITY_BITS)
     grouped = names.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
     smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     groups = grouped.join(smallest, "root").select("key", "component_id")
