@@ -1,10 +1,12 @@
 """A hidden Markov language model over words.
 
-Latent states stand for kinds of text, such as languages. Frequent words are
-symbols of their own, all others share one symbol, within which a word's own
-share counts. Tasks run Baum-Welch on their texts, and the expected counts are
-summed across partitions. A text's probability is exact: a scaled forward
-recursion over the whole sequence.
+Latent states stand for kinds of text, such as languages. Every word that was
+seen a few times has emissions of its own; the others share theirs, within
+which a word's own share counts. The emission table grows with the corpus, so
+it stays distributed: texts are kept in chunks, and each chunk is joined with
+the emissions of its own words. Tasks run Baum-Welch on chunks, and the
+expected counts are summed by word. A text's probability is exact: a scaled
+forward recursion over the whole sequence.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +24,10 @@ from pyrocast.llm.words import hash_words
 
 STATES = 8
 ROUNDS = 4
-# Words make a symbol from this share of all tokens on, so there are at most as many symbols as its inverse.
-SYMBOL_SHARE = 1 / 20_000
-# Words whose counts are sent to all tasks instead of being joined; bounded in the same way.
-SHARED_SHARE = 1 / 1_000_000
+# Words seen so often have emissions of their own.
+OWN_COUNT = 5
+# Tokens of the texts that are kept together, about.
+CHUNK = 1 << 19
 # Tokens that training looks at together.
 WINDOW = 128
 _END = np.uint64(1)  # the token behind every text
@@ -99,44 +102,37 @@ def expected_counts(model: Model, symbols: np.ndarray, bounds: np.ndarray) -> Mo
     return Model(start, move, emit)
 
 
-def _flat(model: Model) -> np.ndarray:
-    return np.concatenate([part.ravel() for part in model])
+def _encode(batches):
+    """Texts as places in their chunk's word list, which the chunk's first row holds with each word's uses in training."""
+    chunk = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        hashes, bounds = token_hashes(batch.column(2))
+        held_out = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+        cuts = np.append(np.flatnonzero(np.diff(bounds[:-1] // CHUNK, prepend=-1)), len(batch))
+        for a, b in zip(cuts, cuts[1:]):
+            words, places = np.unique(hashes[bounds[a]:bounds[b]], return_inverse=True)
+            learned = np.repeat(~held_out[a:b], np.diff(bounds[a:b + 1]))
+            uses = np.bincount(places[learned], minlength=len(words))
+            ends = bounds[a:b + 1] - bounds[a]
+            rest = [None] * (b - a - 1)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0)[a:b], batch.column(1)[a:b], pa.array(np.full(b - a, chunk)),
+                 pa.array([places[x:y].astype("<u4").tobytes() for x, y in zip(ends, ends[1:])], pa.binary()),
+                 pa.array([words.view(np.int64), *rest], pa.list_(pa.int64())), pa.array([uses, *rest], pa.list_(pa.int64()))],
+                names=["doc_id", "held_out", "chunk", "symbols", "words", "uses"])
+            chunk += 1
 
 
-def _normalised(counts: np.ndarray, unigrams: np.ndarray, states: int) -> Model:
-    """The model of summed counts; every state keeps a small part of the overall word frequencies."""
-    start, move, emit = np.split(counts, [states, states + states * states])
-    start, move, emit = start + 1, move.reshape(states, states) + 1, emit.reshape(-1, states) + 1000 * unigrams[:, None]
-    return Model(start / start.sum(), move / move.sum(1, keepdims=True), emit / emit.sum(0))
+def _sequences(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    parts = [np.frombuffer(x.as_buffer(), "<u4") for x in texts["symbols"]]
+    return np.concatenate(parts), np.concatenate(([0], np.cumsum([len(p) for p in parts])))
 
 
-def train(texts: DataFrame, unigrams: np.ndarray, states: int = STATES, rounds: int = ROUNDS) -> Model:
-    """Baum-Welch rounds over ``texts`` (symbols binary), each one pass over all of them."""
-    model = first_model(unigrams, states)
-    for _ in range(rounds):
-        shared = texts.sparkSession.sparkContext.broadcast(model)  # bounded by SYMBOL_SHARE
-
-        def count(batches, shared=shared):
-            total = np.zeros(len(_flat(shared.value)))
-            for batch in batches:
-                parts = [np.frombuffer(x.as_buffer(), "<u2") for x in batch.column(0)]
-                if parts:
-                    bounds = np.concatenate(([0], np.cumsum([len(p) for p in parts])))
-                    total += _flat(expected_counts(shared.value, np.concatenate(parts), bounds))
-            used = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["at", "n"])
-
-        sums = texts.select("symbols").mapInArrow(count, "at long, n double").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
-        counts = np.zeros(len(_flat(model)))
-        counts[sums["at"].to_numpy()] = sums["n"].to_numpy()
-        model = _normalised(counts, unigrams, states)
-    return model
-
-
-def _count_tokens(batches):
-    for batch in batches:
-        values, counts = np.unique(token_hashes(batch.column(0))[0], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], names=["token", "n"])
+def _emissions(words: pa.Table, shared: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's emissions by state and which words have their own."""
+    own = words["e0"].is_valid().to_numpy().astype(bool)
+    emit = np.stack([words[f"e{s}"].to_numpy() for s in range(len(shared))], axis=1)
+    return np.where(own[:, None], emit, shared) / totals, own
 
 
 def score_documents(docs: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> DataFrame:
@@ -148,61 +144,77 @@ def score_documents(docs: DataFrame, states: int = STATES, rounds: int = ROUNDS)
     without id are learned from. A null or empty text is its end token alone.
     With nothing to learn from, all words are unknown.
     """
+    id_type = docs.schema["doc_id"].dataType.simpleString()
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
-    docs = docs.select("doc_id", held_out.alias("held_out"), "text")
-    counts = stored(docs.where("not held_out").select("text").mapInArrow(_count_tokens, "token long, n long")
-                    .groupBy("token").agg(F.sum("n").alias("n")), "token-counts")
+    coded = stored(docs.select("doc_id", held_out.alias("held_out"), "text").mapInArrow(
+        _encode, f"doc_id {id_type}, held_out boolean, chunk long, symbols binary, words array<long>, uses array<long>"), "coded-texts")
+    lists = coded.where("words is not null")
+    words = lists.select(F.col("chunk").alias("part"), F.posexplode("words").alias("at", "token"))
+    counts = stored(lists.select(F.explode(F.arrays_zip("words", "uses")).alias("w")).groupBy(F.col("w.words").alias("token"))
+                    .agg(F.sum("w.uses").alias("n")).where("n > 0"), "token-counts")
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words")).first()
     tokens, all_mass = size["tokens"], size["tokens"] + 0.5 * (size["words"] + 1)
-    frequent = counts.where(F.col("n") >= max(tokens * SHARED_SHARE, 1)).toPandas()  # at most 1 / SHARED_SHARE rows
-    frequent = frequent.assign(token=frequent["token"].to_numpy().view(np.uint64)).sort_values("token")
-    token, n = frequent["token"].to_numpy(), frequent["n"].to_numpy()
-    symbol = np.zeros(len(n), np.uint16)
-    own = n >= max(tokens * SYMBOL_SHARE, 1)
-    symbol[own] = np.arange(1, own.sum() + 1)
-    unigrams = np.concatenate(([0.0], (n[own] + 0.5) / all_mass))
-    unigrams[0] = max(1 - unigrams.sum(), 0.5 / all_mass)  # all other words, the unknown one included
-    table = docs.sparkSession.sparkContext.broadcast((token, np.log10((n + 0.5) / all_mass), symbol))
-
-    def encode(batches):
-        known, logs, symbols = table.value
-        for batch in batches:
-            hashes, bounds = token_hashes(batch.column(2))
-            at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
-            found = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
-            marks = np.where(found, symbols[at], 0).astype("<u2") if len(known) else np.zeros(len(hashes), "<u2")
-            base = np.where(found, logs[at], 0.0) if len(known) else np.zeros(len(hashes))
-            sums = lambda x: np.add.reduceat(x, bounds[:-1]) if len(bounds) > 1 else x[:0]
-            spans = list(zip(bounds, bounds[1:]))
-            rare = [hashes[a:b][~found[a:b]].view(np.int64) for a, b in spans]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(np.diff(bounds)), pa.array(sums(found.astype(np.int64))),
-                 pa.array(sums(base)), pa.array(sums(np.where(marks == 0, base, 0.0))),
-                 pa.array([marks[a:b].tobytes() for a, b in spans], pa.binary()), pa.array(rare, pa.list_(pa.int64()))],
-                names=["doc_id", "held_out", "n_tokens", "n_found", "base", "shared_base", "symbols", "rare"])
+    columns = [f"e{s}" for s in range(states)]
+    share = (F.col("n") + 0.5) / F.lit(float(all_mass))
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    coded = stored(docs.mapInArrow(encode, f"doc_id {id_type}, held_out boolean, n_tokens long, n_found long, base double, "
-                                           "shared_base double, symbols binary, rare array<long>")
-                   .withColumn("row", F.monotonically_increasing_id()), "coded-texts")
-    model = train(coded.where("not held_out"), unigrams, states, rounds)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches):
-        for batch in batches:
-            parts = [np.frombuffer(x.as_buffer(), "<u2") for x in batch.column(1)]
-            if parts:
-                symbols = np.concatenate(parts)
-                bounds = np.concatenate(([0], np.cumsum([len(p) for p in parts])))
-                others = np.add.reduceat((symbols == 0).astype(np.int64), bounds[:-1])
-                result = forward(shared.value, symbols, bounds) - others * np.log10(unigrams[0])
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(result)], names=["row", "hidden"])
-
-    scored = coded.select("row", "symbols").mapInArrow(score, "row long, hidden double")
-    rare = (coded.select("row", F.explode("rare").alias("token")).join(counts, "token", "left").groupBy("row")
-            .agg(F.count("n").alias("rare_known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(float(all_mass)))).alias("rare_base")))
-    rare_base = F.coalesce("rare_base", F.lit(0.0))
-    return (coded.drop("symbols", "rare").join(scored, "row").join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_found") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base") + rare_base).alias("base_score"),
-        (F.col("hidden") + F.col("shared_base") + rare_base).alias("score")))
+    def sums(table: DataFrame) -> np.ndarray:
+        return np.array(table.agg(*[F.coalesce(F.sum(c), F.lit(0.0)) for c in columns]).first(), float)
+
+    own = counts.where(F.col("n") >= OWN_COUNT)
+    others = max(1 - (own.agg(F.sum(share)).first()[0] or 0), 0.5 / all_mass)  # all other words, the unknown one included
+    start, move, _ = first_model(np.ones(1), states)
+    noise = [F.pmod(F.xxhash64("token", F.lit(s)), F.lit(1 << 20)) / (1 << 20) * 1.4 + 0.3 for s in range(states)]
+    emit = stored(own.select("token", "n", *[(share * x).alias(c) for x, c in zip(noise, columns)]), "emissions")
+    shared = np.full(states, others)
+    totals = sums(emit) + shared
+    schema = "kind int, token long, n long, " + ", ".join(f"{c} double" for c in columns)
+
+    for _ in range(rounds):
+        def count(texts, table):
+            if not texts.num_rows:
+                return pa.table({"kind": pa.array([], pa.int32()), "token": pa.array([], pa.int64()), "n": pa.array([], pa.int64()),
+                                 **{c: pa.array([], pa.float64()) for c in columns}})
+            table = table.sort_by("at")
+            chances, known = _emissions(table, shared, totals)
+            found = expected_counts(Model(start, move, chances), *_sequences(texts))
+            sets = np.concatenate([found.emit[known], found.emit[~known].sum(0)[None], found.start[None], found.move])
+            kinds = np.repeat([0, 1, 2, 3], [known.sum(), 1, 1, states])
+            tail = np.concatenate(([0, 0], np.arange(states)))
+            return pa.table({
+                "kind": pa.array(kinds, pa.int32()), "token": pa.array(np.append(table["token"].to_numpy()[known], tail).astype(np.int64)),
+                "n": pa.array(np.append(table["n"].to_numpy()[known], tail * 0).astype(np.int64)),
+                **{c: pa.array(sets[:, s]) for s, c in enumerate(columns)}})
+
+        found = stored(coded.where("not held_out").select("chunk", "symbols").groupBy("chunk")
+                       .cogroup(words.join(emit, "token", "left").groupBy("part")).applyInArrow(count, schema)
+                       .groupBy("kind", "token").agg(F.max("n").alias("n"), *[F.sum(c).alias(c) for c in columns]), "expected-counts")
+        few = {(r["kind"], r["token"]): np.array([r[c] for c in columns]) for r in found.where("kind > 0").collect()}
+        if not few:
+            break
+        # Every state keeps a small part of the overall word frequencies.
+        emit = found.where("kind = 0").select("token", "n", *[(F.col(c) + 1000 * share).alias(c) for c in columns])
+        shared = few[1, 0] + 1000 * others
+        totals = sums(emit) + shared
+        start = (few[2, 0] + 1) / (few[2, 0] + 1).sum()
+        move = np.stack([few[3, s] for s in range(states)]) + 1
+        move /= move.sum(1, keepdims=True)
+
+    def score(texts, table):
+        table = table.sort_by("at")
+        chances, known = _emissions(table, shared, totals)
+        n = table["seen"].to_numpy()
+        log_share = np.log10((n + 0.5) / all_mass)
+        chances[~known] *= (10 ** log_share[~known] / others)[:, None]
+        symbols, bounds = _sequences(texts)
+        return pa.table({
+            "doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": pa.array(np.diff(bounds)),
+            "n_known": pa.array(np.add.reduceat((n > 0)[symbols].astype(np.int64), bounds[:-1])),
+            "train_tokens": pa.array(np.full(len(bounds) - 1, tokens, np.int64)),
+            "base_score": pa.array(np.add.reduceat(log_share[symbols], bounds[:-1])),
+            "score": pa.array(forward(Model(start, move, chances), symbols, bounds))})
+
+    seen = counts.select("token", F.col("n").alias("seen"))
+    table = words.join(emit.drop("n"), "token", "left").join(seen, "token", "left").withColumn("seen", F.coalesce("seen", F.lit(0)))
+    return (coded.select("chunk", "doc_id", "held_out", "symbols").groupBy("chunk").cogroup(table.groupBy("part"))
+            .applyInArrow(score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+                                 "base_score double, score double"))
