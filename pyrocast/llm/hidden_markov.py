@@ -28,10 +28,9 @@ ROUNDS = 4
 OWN_COUNT = 5
 # Tokens of the texts that are kept together, about.
 CHUNK = 1 << 19
-# Tokens that training looks at together.
-WINDOW = 128
 _END = np.uint64(1)  # the token behind every text
-_LANES = 2048
+# Steps times texts that training looks at together; a longer text is looked at alone.
+_CELLS = 1 << 18
 
 
 class Model(NamedTuple):
@@ -75,13 +74,16 @@ def forward(model: Model, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray
 
 
 def expected_counts(model: Model, symbols: np.ndarray, bounds: np.ndarray) -> Model:
-    """Baum-Welch: expected starts, moves and emissions, from windows of each sequence."""
-    cuts = np.concatenate([np.arange(a, b, WINDOW) for a, b in zip(bounds, bounds[1:])] or [np.zeros(0, np.int64)])
-    ends = np.minimum(cuts + WINDOW, bounds[np.searchsorted(bounds, cuts, side="right")])
+    """Baum-Welch: expected starts, moves and emissions of whole sequences, which are not empty."""
+    lengths = np.diff(bounds)
+    order = np.argsort(-lengths, kind="stable")
     start, move, emit = (np.zeros_like(part) for part in model)
-    for at in range(0, len(cuts), _LANES):
-        first, size = cuts[at:at + _LANES], (ends - cuts)[at:at + _LANES]
-        steps = int(size.max())
+    at = 0
+    while at < len(order):
+        steps = int(lengths[order[at]])
+        lanes = order[at:at + max(_CELLS // steps, 1)]
+        at += len(lanes)
+        first, size = bounds[lanes], lengths[lanes]
         place = np.minimum(first[:, None] + np.arange(steps), len(symbols) - 1).T
         inside = np.arange(steps)[:, None] < size
         seen = np.where(inside[..., None], model.emit[symbols[place]], 1.0)
