@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pyrocast.llm import (
-    decontamination, hidden_markov, near_duplicates, packing, paragraphs, quality_rules, secret_scan, substring_dedup,
-    token_counts,
+    collocations, decontamination, hidden_markov, near_duplicates, packing, paragraphs, quality_rules, secret_scan,
+    spelling_variants, substring_dedup, token_counts, token_store,
 )
 from pyrocast.llm.vocabulary import tokenizer_file
+from pyrocast.session import new_work_folder
 from pyrocast.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def token_counts_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,3 +59,21 @@ def language_model_job(spark: SparkSession, folder: str) -> DataFrame:
 def substring_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without the 50-byte strings of earlier ones."""
     return substring_dedup.remove_repeats(read_table(spark, folder, "documents"))
+
+
+def token_store_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all documents to a new token store and reads each back by its key."""
+    store = new_work_folder(spark, "token-store")
+    token_store.write_store(read_table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER), store)
+    places = token_store.find_documents(token_store.stored_keys(spark, store), store)
+    return token_store.read_documents(places, store).select("doc_id", "start", "n_tokens", "ids_crc32", "copy")
+
+
+def collocations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def spelling_variants_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of the corpus with its more usual spelling."""
+    return spelling_variants.spelling_variants(read_table(spark, folder, "documents"))
