@@ -5,10 +5,10 @@ w4 that are padded at the end of a piece of text. Only these longest windows
 are counted; a ROLLUP over the columns then sums them up to the counts of all
 shorter phrases, since a phrase occurs as often as it starts a window.
 
-Most long windows occur once, so a window also ends before the first pair of
-words that is too rare for any phrase sought. Such pairs are told by a bitmap
-of fixed size: it may keep a rare pair, never lose a frequent one, so that
-counts of frequent phrases stay exact.
+Most long windows occur once, so a window also ends before the first pair or
+triple of words that is too rare for any phrase sought. Those are told by
+bitmaps of limited size: one may keep a rare run, never lose a frequent one, so
+that counts of frequent phrases stay exact.
 """
 
 from __future__ import annotations
@@ -35,27 +35,36 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
 # Text bytes handled at a time, but for longer texts.
-SLICE = 1 << 23
-# Bits of the bitmap for each frequent pair, and most bits: 128 MB.
-PAIR_BITS, MOST_BITS = 64, 1 << 30
+SLICE = 1 << 22
+# Bits of a bitmap for each frequent run, and most bits: 128 MB.
+RUN_BITS, MOST_BITS = 64, 1 << 30
 BITMAP_BLOCK = 1 << 15
 _NEXT = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """A batch of (lang, text) in parts of few text bytes."""
-    sizes = np.cumsum(text_bytes(batch.column(1))[1][1:])
+    ends = text_bytes(batch.column(1))[1][1:]
     at = 0
-    while at < len(sizes):
-        to = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + SLICE, side="right")))
+    while at < len(ends):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + SLICE, side="right")))
         yield batch.slice(at, to - at)
         at = to
 
 
+def _ahead(values: np.ndarray, k: int) -> np.ndarray:
+    """The values k places ahead; zeros beyond the end."""
+    return np.append(values[k:], np.zeros(min(k, len(values)), values.dtype))
+
+
 class _Text:
-    """Words of some texts: hashes, whether the next word follows in the same piece, and pair hashes."""
+    """Words of some texts with the runs of two and more words that start at each.
+
+    ``runs[k - 2]`` holds hashes of runs of k words and ``alive[k - 2]`` says
+    which lie in one piece and, by the bitmaps given, may be frequent. There is
+    one more length than bitmaps."""
 
-    def __init__(self, batch: pa.RecordBatch):
+    def __init__(self, batch: pa.RecordBatch, bitmaps: list[np.ndarray]):
         langs = batch.column(0).fill_null("und").dictionary_encode()
         self.langs = langs.dictionary.to_pylist()
         self.data, offsets = text_bytes(batch.column(1))
@@ -63,13 +72,18 @@ class _Text:
         self.starts, self.ends, self.hashes = words.starts, words.ends, words.hashes
         self.lang = np.repeat(langs.indices.to_numpy(), np.diff(words.bounds))
         pieces = np.cumsum(BREAKS[self.data], dtype=np.int64)[self.starts] if len(self.starts) else self.starts
-        self.follows = np.zeros(len(self.starts), bool)
-        self.follows[:-1] = pieces[1:] == pieces[:-1]
-        last = words.bounds[1:][np.diff(words.bounds) > 0] - 1
-        self.follows[last] = False
+        follows = _ahead(pieces, 1) == pieces
+        follows[words.bounds[1:][np.diff(words.bounds) > 0] - 1] = False
         salts = np.array([zlib.crc32(lang.encode()) for lang in self.langs], np.uint64)
-        following = np.append(self.hashes[1:], np.uint64(0)) if len(self.hashes) else self.hashes
-        self.pairs = scramble(self.hashes * _NEXT + following + salts[self.lang])
+        run, alive, self.runs, self.alive = self.hashes + salts[self.lang], follows, [], []
+        for k in range(1, len(bitmaps) + 2):
+            run = scramble(run * _NEXT + _ahead(self.hashes, k))
+            if k > 1:
+                alive = alive & _ahead(alive, 1)
+            if k <= len(bitmaps):
+                alive = alive & _marked(bitmaps[k - 1], run)
+            self.runs.append(run)
+            self.alive.append(alive)
 
     def words(self, at: np.ndarray, present: np.ndarray) -> pa.Array:
         """Lower-cased words by number; null where not ``present``."""
@@ -81,47 +95,56 @@ class _Text:
         return pa.Array.from_buffers(pa.string(), len(at), [valid, pa.py_buffer(offsets.astype(np.int32).tobytes()), text])
 
 
-def _count_pairs(batches):
-    """Hashes of neighbouring words with their counts."""
-    for batch in batches:
-        for part in _slices(batch):
-            text = _Text(part)
-            pairs, counts = np.unique(text.pairs[text.follows], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], names=["pair", "n"])
+def _marked(bitmap: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Whether the runs' bits are set."""
+    at = runs % np.uint64(8 * len(bitmap))
+    return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _count_runs(shared: list):
+    """Hashes of runs one word longer than the last bitmap's, with their counts."""
+
+    def count(batches):
+        bitmaps = [bitmap.value for bitmap in shared]
+        for batch in batches:
+            for part in _slices(batch):
+                text = _Text(part, bitmaps)
+                runs, counts = np.unique(text.runs[-1][text.alive[-1]], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(counts)], names=["run", "n"])
+
+    return count
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> tuple[int, np.ndarray]:
-    """A bitmap, and its number of bits, that has the bits of all pairs found ``least`` times.
+def frequent_runs(texts: DataFrame, shared: list, least: int) -> np.ndarray:
+    """A bitmap with the bits of all runs found ``least`` times, one word longer than those of the last bitmap.
 
-    Its size follows the number of those pairs, up to ``MOST_BITS``."""
-    pairs = stored(texts.mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-                   .where(F.col("n") >= least).select("pair"), "frequent-pairs")
-    bits = min(MOST_BITS, max(BITMAP_BLOCK, 1 << (PAIR_BITS * pairs.count()).bit_length()))
-    place = F.pmod("pair", F.lit(bits))
-    blocks = (pairs.select(F.floor(place / BITMAP_BLOCK).alias("block"), (place % BITMAP_BLOCK).alias("bit"))
+    Its size follows the number of those runs, up to ``MOST_BITS``."""
+    runs = stored(texts.mapInArrow(_count_runs(shared), "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+                  .where(F.col("n") >= least).select("run"), "frequent-runs")
+    bits = min(MOST_BITS, max(BITMAP_BLOCK, 1 << (RUN_BITS * runs.count()).bit_length()))
+    place = F.pmod("run", F.lit(bits))
+    blocks = (runs.select(F.floor(place / BITMAP_BLOCK).alias("block"), (place % BITMAP_BLOCK).alias("bit"))
               .groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits")))
     bitmap = np.zeros((bits // BITMAP_BLOCK, BITMAP_BLOCK // 8), np.uint8)
     for row in blocks.toLocalIterator():
         bitmap[row.block] = np.frombuffer(row.bits, np.uint8)
-    return bits, bitmap.ravel()
+    return bitmap.ravel()
+
 
+def _count_windows(shared: list):
+    """Windows of up to ``LONGEST`` words with their counts."""
 
-def _count_windows(bits: int, shared):
     def count(batches):
-        bitmap = shared.value
+        bitmaps = [bitmap.value for bitmap in shared]
         for batch in batches:
             for part in _slices(batch):
-                text = _Text(part)
+                text = _Text(part, bitmaps)
                 if not len(text.hashes):
                     continue
-                at = text.pairs % np.uint64(bits)
-                goes_on = text.follows & ((bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1)
-                longer, lengths, key = goes_on, np.ones(len(goes_on), np.int64), text.hashes * _NEXT + text.lang.astype(np.uint64)
-                for k in range(1, LONGEST):
-                    lengths += longer
-                    ahead = np.append(text.hashes[k:], np.zeros(min(k, len(key)), np.uint64))
-                    key = np.where(longer, scramble(key) * _NEXT + ahead, key)
-                    longer = longer & np.append(goes_on[k:], np.zeros(min(k, len(key)), bool))
+                lengths, key = np.ones(len(text.hashes), np.int64), text.hashes + text.lang.astype(np.uint64) * _NEXT
+                for run, alive in zip(text.runs, text.alive):
+                    lengths += alive
+                    key = np.where(alive, run, key)
                 _, first, counts = np.unique(scramble(key + lengths.astype(np.uint64)), return_index=True, return_counts=True)
                 present = [lengths[first] > k for k in range(LONGEST)]
                 columns = [text.words(np.where(p, first + k, first), p) for k, p in enumerate(present)]
@@ -143,9 +166,10 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
 
     The row of no words holds the language's number of word occurrences."""
     texts = docs.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
-    bits, bitmap = frequent_pairs(texts, least)
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)  # at most MOST_BITS bits
-    windows = texts.mapInArrow(_count_windows(bits, shared), WINDOWS).groupBy("lang", "w1", "w2", "w3", "w4").agg(F.sum("n").alias("n"))
+    shared = []
+    while len(shared) < LONGEST - 2:
+        shared.append(docs.sparkSession.sparkContext.broadcast(frequent_runs(texts, shared, least)))  # at most MOST_BITS bits
+    windows = texts.mapInArrow(_count_windows(shared), WINDOWS).groupBy("lang", "w1", "w2", "w3", "w4").agg(F.sum("n").alias("n"))
     counts = docs.sparkSession.sql(PREFIX_COUNTS, windows=windows)
     last = F.element_at(F.array(F.lit(""), "w1", "w2", "w3", "w4"), F.col("words") + 1)  # null: the padded end of shorter windows
     return (counts.where(last.isNotNull() & ((F.col("words") == 0) | (F.col("n") >= least)))
