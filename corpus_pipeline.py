@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pyrocast.llm import decontamination, near_duplicates, packing, quality_rules, queries, secret_scan
-from pyrocast.llm.store import stored
 from pyrocast.llm.vocabulary import tokenizer_file
+from pyrocast.sources.stored import stored
 from pyrocast.sources.tables import read_table
 
 # Percent of their shingles' union that two documents share when one of them is enough for training.
