@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pyrocast.llm.components import connected_components
+from pyrocast.operators.components import connected_components
 from pyrocast.llm.minhash import band_keys, signature
-from pyrocast.llm.store import stored
+from pyrocast.sources.stored import stored
 
 SIGNED = "size long, key binary, bands array<long>, sketch array<long>, parity array<long>"
 MEMBERS = "key binary, members array<long>"
