@@ -82,16 +82,16 @@ def regression_feature_table(weekly: DataFrame, encoder: DataFrame | None = None
                        "latitude", "longitude", F.col("frp_mean").alias("label"))
 
 
-def target_week(as_of: dt.date) -> F.Column:
+def target_week(as_of: dt.date | F.Column) -> F.Column:
     """Next week's number after the ISO week of ``as_of`` (51->52, 52->1, 53->2)."""
-    return next_week(F.weekofyear(F.lit(as_of)))
+    return next_week(F.weekofyear(as_of if isinstance(as_of, F.Column) else F.lit(as_of)))
 
 
-def map_scoring_inputs(profiles: DataFrame, encoder: DataFrame, as_of: dt.date,
+def map_scoring_inputs(profiles: DataFrame, encoder: DataFrame, as_of: dt.date | F.Column,
                        keys: tuple[str, ...] = ("municipality",)) -> DataFrame:
     """Next week's ten model features per profile row.
 
-    The target week comes from ``as_of``; the month stays the profile's
+    The target week comes from ``as_of``, one date or a column; the month stays the profile's
     last-seen month; the weather and place features are the profile's means.
     """
     rows = profiles.withColumn("target_week", target_week(as_of))

@@ -9,6 +9,7 @@ the model that drew the map.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,23 +23,23 @@ from pyrocast.operators.sampling import (exact_sample,
                                          stratified_split as split_examples,
                                          synthesize_negatives as add_negatives)
 from pyrocast.operators.smote import smote
-from pyrocast.plans import occurrence, risk_map, scenarios
+from pyrocast.plans import backtest, fire_probability, occurrence, risk_map, scenarios
 from pyrocast.plans.detection_jobs import stored_weekly
 from pyrocast.plans.weekly_upsert import WeeklyFactStore
 from pyrocast.schema import CLASSIFICATION_FEATURES, EXAMPLE_KEYS
-from pyrocast.session import ensure_checkpoint_dir, work_root
+from pyrocast.session import ensure_checkpoint_dir, new_work_folder, work_root
 from pyrocast.sources import bundle as B
 from pyrocast.sources import exports
 from pyrocast.sources.tables import read_detections, read_exports, read_requests
 
 
-def _bundle(spark: SparkSession, folder: str) -> str:
-    return risk_map.bundle_folder(spark, folder)
+def _bundle(spark: SparkSession, folder: str, as_of: dt.date = risk_map.DEFAULT_AS_OF) -> str:
+    return risk_map.bundle_folder(spark, folder, as_of)
 
 
-def train_risk_map_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish (or reuse) the bundle and return the risk map read back from its CSV."""
-    return risk_map.published_map(spark, _bundle(spark, folder))
+def train_risk_map_job(spark: SparkSession, folder: str, as_of: dt.date = risk_map.DEFAULT_AS_OF) -> DataFrame:
+    """Publish (or reuse) the bundle for the week after ``as_of`` and return the risk map read back from its CSV."""
+    return risk_map.published_map(spark, _bundle(spark, folder, as_of))
 
 
 def regressor_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,11 +72,11 @@ def reload_bundle_and_rescore(spark: SparkSession, folder: str) -> DataFrame:
     return risk_map.rescore_published_map(spark, _bundle(spark, folder))
 
 
-def place_risk_map(spark: SparkSession, folder: str) -> DataFrame:
-    """Next week's forecast per (municipality, state), written as CSV too."""
-    root = _bundle(spark, folder)
-    out = risk_map.place_risk_map(spark, root, read_detections(spark, folder))
-    path = f"{root}/place_risk_map"
+def place_risk_map(spark: SparkSession, folder: str, as_of: dt.date = risk_map.DEFAULT_AS_OF) -> DataFrame:
+    """The forecast per (municipality, state) for the week after ``as_of``, written as CSV too."""
+    root = _bundle(spark, folder, as_of)
+    out = risk_map.place_risk_map(spark, root, read_detections(spark, folder), as_of)
+    path = new_work_folder(spark, "place-risk-map")
     B.write_risk_map(out, path)
     return B.read_risk_map(spark, path).select(
         "municipality", "state", "biome", "latitude", "longitude", "frp_predicted", "risk",
@@ -86,15 +87,32 @@ def score_scenario_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Score the folder's what-if requests with the published bundle."""
     root = _bundle(spark, folder)
     scored = scenarios.score_requests(spark, read_requests(spark, folder), root)
-    path = f"{root}/scored_requests"
+    path = new_work_folder(spark, "scored-requests")
     scenarios.write_scored_requests(scored, path)
     return spark.read.parquet(path)
 
 
-def map_scoring_inputs(spark: SparkSession, folder: str) -> DataFrame:
-    """Next week's features per municipality (no model needed)."""
+def map_scoring_inputs(spark: SparkSession, folder: str, as_of: dt.date = risk_map.DEFAULT_AS_OF) -> DataFrame:
+    """Features per municipality for the week after ``as_of`` (no model needed)."""
     weekly = stored_weekly(spark, folder)
-    return scoring_inputs(municipality_profile(weekly), biome_encoder(weekly), risk_map.DEFAULT_AS_OF)
+    return scoring_inputs(municipality_profile(weekly), biome_encoder(weekly), as_of)
+
+
+def risk_map_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the weekly map through 2025; accuracy by week is written beside the result as ``accuracy``."""
+    published = B.load_bundle(spark, _bundle(spark, folder))
+    out = new_work_folder(spark, "backtest")
+    replayed = backtest.backtest(read_detections(spark, folder), published.model, published.biome_encoder, published.low, published.high)
+    B.write_table(replayed, out, "forecasts")
+    replayed = B.read_table(spark, out, "forecasts")
+    B.write_table(backtest.weekly_accuracy(replayed), out, "accuracy")
+    return replayed
+
+
+def weekly_fire_probability_job(spark: SparkSession, folder: str, as_of: dt.date = risk_map.DEFAULT_AS_OF) -> DataFrame:
+    """All places ranked by their probability of fire in the week after ``as_of``."""
+    out = fire_probability.run_fire_probability(spark, read_detections(spark, folder), new_work_folder(spark, "fire-probability"), as_of)
+    return B.read_table(spark, out, "ranking")
 
 
 def scenario_validation(spark: SparkSession, folder: str) -> DataFrame:
