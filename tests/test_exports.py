@@ -1,4 +1,9 @@
-from pyrocast.sources.exports import export_file_audit, ingest_lines, lines_from_text
+import pytest
+from pyspark.sql import functions as F
+
+from pyrocast.schema import DETECTION_SCHEMA
+from pyrocast.sources.detection_store import DetectionStore
+from pyrocast.sources.exports import export_file_audit, ingest_lines, read_export_files
 
 # Made-up export files: ids, places and values are invented for the test.
 FILE_A = [
@@ -48,7 +53,59 @@ def test_audit_counts_add_up(spark):
     assert (b.lines, b.good, b.blank, b.malformed) == (3, 1, 0, 1)
 
 
-def test_lines_from_whole_text(spark):
-    files = spark.createDataFrame([("/x/y/f.csv", "h1,h2\n1,2\n\n3,4\n")], "path string, value string")
-    got = [tuple(r) for r in lines_from_text(files).orderBy("line_no").collect()]
-    assert got == [("f.csv", 1, "h1,h2"), ("f.csv", 2, "1,2"), ("f.csv", 3, ""), ("f.csv", 4, "3,4")]
+@pytest.mark.parametrize("block", [150, 1 << 20])
+def test_lines_of_files_read_in_blocks_of_any_size(spark, workdir, block):
+    texts = {"a +b.csv": "\n".join(FILE_A) + "\n", "b.csv": "\r\n".join(FILE_B), "c.csv": "\ufeffx,y", "é.csv": "é\n\n\n", "none.csv": ""}
+    for name, text in texts.items():
+        with open(f"{workdir}/{name}", "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    size, cost = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(size), spark.conf.get(cost)
+    spark.conf.set(size, str(block))
+    spark.conf.set(cost, "0")
+    found = sorted(map(tuple, read_export_files(spark, workdir).collect()))
+    spark.conf.set(size, before[0])
+    spark.conf.set(cost, before[1])
+    expected = {"a +b.csv": FILE_A, "b.csv": FILE_B, "c.csv": ["\ufeffx,y"], "é.csv": ["é", "", ""]}
+    assert found == sorted((name, i, line) for name, lines in expected.items() for i, line in enumerate(lines, 1))
+
+
+def test_only_numbers_are_numbers(spark):
+    values = {"7.0": 7, "NaN": None, "": None, "8": 8, "1.5d": "bad", "0x1": "bad", "Infinity": "bad", "-3e1": -30}
+    rows = [("n.csv", 1, "foco_id,id_area_industrial,frp")] + [("n.csv", i, f"{v},{v},{v}") for i, v in enumerate(values, 2)]
+    good, quarantine = ingest_lines(spark.createDataFrame(rows, "file_name string, line_no long, line string"))
+    assert {r.detection_id or "": r.industrial_area_id for r in good.collect()} == {v: n for v, n in values.items() if n != "bad"}
+    assert {r.reason for r in quarantine.collect()} == {"non_numeric"} and quarantine.count() == 3
+
+
+def _rows(store):
+    return sorted(map(tuple, store.read().drop("ingested_at").fillna(-1.5).collect()), key=str)
+
+
+def test_exports_are_loaded_once(spark, workdir):
+    new = ["foco_id,frp,estado", "id1,1,new", "id8,2,first", "id8,3,second", ",4,none", "id9,5,x"]
+    lines = _lines(spark).unionByName(spark.createDataFrame([("c.csv", i, line) for i, line in enumerate(new, 1)], "file_name string, line_no long, line string"))
+    old = spark.createDataFrame([("id5", "kept", 1.0)], "detection_id string, state string, frp double")
+    old = spark.createDataFrame([], DETECTION_SCHEMA).unionByName(old, allowMissingColumns=True)
+    once, steps = (DetectionStore(spark, f"{workdir}/{name}") for name in ("once", "steps"))
+    for store in (once, steps):
+        store.add(old)
+    once.load_exports(lines)
+    rows = {r.detection_id: r for r in once.read().collect()}
+    assert set(rows) == {"id1", "id4", "id5", "id8", "id9"} and once.read().count() == 5
+    assert rows["id5"].state == "kept" and rows["id5"].ingested_at is None
+    assert rows["id1"].source_file == "a.csv" and rows["id8"].state == "first" and rows["id8"].ingested_at is not None
+    report = {r.file_name: (r.added, r.already_stored) for r in once.loaded_files().collect()}
+    assert report == {"a.csv": (2, 0), "b.csv": (0, 1), "c.csv": (2, 2)}
+    assert once.quarantine().where("reason = 'missing_id'").first().line_no == 5
+    before = _rows(once)
+    assert once.load_exports(lines) == 0 and _rows(once) == before
+    for name in ("a.csv", "b.csv", "c.csv"):
+        steps.load_exports(lines.where(f"file_name <= '{name}'"))
+    assert _rows(steps) == before
+
+    # An edited file is loaded again; a load that was stopped before it was recorded counts for nothing.
+    steps.read().withColumn("detection_id", F.lit("lost")).write.parquet(f"{workdir}/steps/detections/stopped")
+    assert _rows(steps) == before
+    assert steps.load_exports(lines.where("file_name = 'c.csv'").unionByName(spark.createDataFrame([("c.csv", 7, "id10,1,z")], lines.schema))) == 1
+    assert steps.read().count() == 6
