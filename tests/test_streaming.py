@@ -116,6 +116,15 @@ def test_weekly_store_is_idempotent_and_equals_batch(spark, small, workdir):
     assert joined.where(F.abs(F.col("s.frp_mean") - F.col("b.frp_mean")) > 1e-9).count() == 0
 
 
+def test_rows_of_one_load_time_in_two_calls_are_both_stored(spark, small, workdir):
+    store, detections = WeeklyFactStore(spark, f"{workdir}/store"), read_detections(spark, small)
+    a, b = detections.dropna(subset=["state", "biome"]).where("pass_time LIKE '2024%'").dropDuplicates(["detection_id"]).orderBy("detection_id").limit(2).collect()
+    loaded = a.ingested_at
+    rows = [spark.createDataFrame([r], detections.schema).withColumn("ingested_at", F.lit(loaded)) for r in (a, b)]
+    assert [store.apply(r) for r in (rows[0], rows[1], rows[1], rows[0].union(rows[1]))] == [1, 1, 0, 0]
+    assert _merged_rows(store) == 2
+
+
 def _merged_rows(store):
     return store.table.read().agg(F.sum("rows")).first()[0]
 
