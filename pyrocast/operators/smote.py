@@ -1,17 +1,13 @@
-"""SMOTE oversampling with exact nearest neighbours found on a grid.
+"""SMOTE oversampling with exact nearest neighbours.
 
 The minority class grows to the majority's size with points
 x + u * (y - x), where x is a minority row, y one of its k nearest other
 minority rows (Euclidean over the features) and u in [0, 1) one draw shared
 by all features.
 
-Neighbours are exact without comparing all pairs: distinct minority
-feature vectors (with copy counts, so identical rows cost one point) are
-placed on a grid over the two features with the widest spread; each base
-vector is compared only with vectors in the (2r+1) x (2r+1) cells around its
-own. Any point outside that block is at least r * h away (h the cell
-width), so once a base's k-th distance is at most r * h its list is final.
-Bases not yet final search again with r doubled.
+Neighbours are exact and found without comparing all pairs, among distinct
+minority feature vectors with copy counts, so that identical rows cost one
+point (see ``pyrocast.operators.neighbours``).
 
 Bases are assigned deterministically: with deficit d over m minority rows,
 every row bases floor(d / m) new points and the d mod m rows with the
@@ -20,90 +16,17 @@ smallest keyed draws base one more.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pyrocast.functions.keyed_random import keyed_draw, keyed_uniform
+from pyrocast.operators.neighbours import nearest_vectors
 from pyrocast.operators.sampling import flag_smallest
 from pyrocast.schema import CLASSIFICATION_FEATURES
 from pyrocast.session import ensure_checkpoint_dir
 
-# Expected minority points per occupied grid cell, in multiples of k.
-POINTS_PER_CELL = 4
-
-
-def _distance(features: Sequence[str], a: str, b: str) -> F.Column:
-    total = None
-    for f in features:
-        d = F.col(f"{a}.{f}") - F.col(f"{b}.{f}")
-        total = d * d if total is None else total + d * d
-    return F.sqrt(total)
-
-
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, features: Sequence[str]) -> DataFrame:
-    """For each query vector, its nearest other vectors until their copies
-    cover the query's ``_need`` rows: (``_vid``, ``_nbr``, ``_before``, ``_through``).
-
-    ``vectors`` holds distinct feature vectors with ``_vid`` and copy count
-    ``_m``; ``queries`` holds ``_vid``, the features and ``_need`` (> 0).
-    Neighbours are ordered by distance, ties by id; ``_before`` and
-    ``_through`` are the copies counted before and through each neighbour.
-    """
-    spark = vectors.sparkSession
-    ensure_checkpoint_dir(spark)
-    stats = vectors.agg(*[F.stddev_pop(f).alias(f"s_{f}") for f in features],
-                        *[F.min(f).alias(f"lo_{f}") for f in features],
-                        *[F.max(f).alias(f"hi_{f}") for f in features],
-                        F.count(F.lit(1)).alias("n")).first()
-    n = stats["n"]
-    spread = sorted(features, key=lambda f: -(stats[f"s_{f}"] or 0.0))
-    gx, gy = spread[0], spread[1] if len(spread) > 1 else spread[0]
-    span_x = (stats[f"hi_{gx}"] - stats[f"lo_{gx}"]) or 1.0
-    span_y = (stats[f"hi_{gy}"] - stats[f"lo_{gy}"]) or 1.0
-    h = math.sqrt(span_x * span_y * POINTS_PER_CELL / max(n, 1)) or 1.0
-    max_cells = int(max(span_x, span_y) / h) + 2
-
-    def cells(df: DataFrame) -> DataFrame:
-        return df.withColumn("_cx", F.floor(F.col(gx) / h).cast("long")) \
-                 .withColumn("_cy", F.floor(F.col(gy) / h).cast("long"))
-
-    grid = cells(vectors).select("_vid", "_m", "_cx", "_cy", *features)
-    pending = cells(queries).select("_vid", "_need", "_cx", "_cy", *features)
-    found = []
-    r = 1
-    while True:
-        offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                            for dx in range(-r, r + 1) for dy in range(-r, r + 1)])
-        probes = pending.withColumn("_o", F.explode(offsets)).withColumn(
-            "_px", F.col("_cx") + F.col("_o.dx")).withColumn("_py", F.col("_cy") + F.col("_o.dy"))
-        q, p = probes.alias("q"), grid.alias("p")
-        pairs = q.join(p, (F.col("q._px") == F.col("p._cx")) & (F.col("q._py") == F.col("p._cy"))
-                       & (F.col("q._vid") != F.col("p._vid")))
-        pairs = pairs.select(F.col("q._vid").alias("_vid"), F.col("q._need").alias("_need"),
-                             F.col("p._vid").alias("_nbr"), F.col("p._m").alias("_m"),
-                             _distance(features, "q", "p").alias("_dist"))
-        order = Window.partitionBy("_vid").orderBy("_dist", "_nbr")
-        ranked = pairs.withColumn("_through", F.sum("_m").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        ranked = ranked.withColumn("_before", F.col("_through") - F.col("_m"))
-        needed = ranked.where(F.col("_before") < F.col("_need")).checkpoint(eager=True)
-        final = r >= max_cells
-        done_ids = (needed.groupBy("_vid").agg(F.max("_through").alias("_t"), F.max("_need").alias("_need"),
-                                                F.max("_dist").alias("_far"))
-                    .where(((F.col("_t") >= F.col("_need")) & (F.col("_far") <= r * h)) | F.lit(final))
-                    .select("_vid"))
-        found.append(needed.join(done_ids, "_vid", "left_semi").select("_vid", "_nbr", "_before", "_through"))
-        pending = pending.join(done_ids, "_vid", "left_anti").checkpoint(eager=True)
-        if final or pending.isEmpty():
-            break
-        r *= 2
-    out = found[0]
-    for extra in found[1:]:
-        out = out.unionByName(extra)
-    return out
-
 
 def smote(train: DataFrame, label: str = "had_fire", features: Sequence[str] = CLASSIFICATION_FEATURES,
           k: int = 5, seed: int = 42, id_cols: Sequence[str] | None = None) -> DataFrame:

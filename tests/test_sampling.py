@@ -1,11 +1,15 @@
 import math
+import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from pyrocast.operators.sampling import exact_sample, flag_smallest, stratified_split, synthesize_negatives
-from pyrocast.operators.smote import nearest_vectors, smote
 from pyrocast.functions.keyed_random import keyed_draw
+from pyrocast.operators import neighbours
+from pyrocast.operators.neighbours import nearest_vectors
+from pyrocast.operators.sampling import exact_sample, flag_smallest, stratified_split, synthesize_negatives
+from pyrocast.operators.smote import smote
 from pyrocast.sources.tables import read_detections
 
 
@@ -140,3 +144,24 @@ def test_smote_with_many_identical_minority_rows(spark):
         assert any(np.allclose(v, x) or
                    any(np.allclose(x + ((v - x) @ (y - x)) / max((y - x) @ (y - x), 1e-300) * (y - x), v, atol=1e-7)
                        for y in base) for x in base)
+
+
+@pytest.mark.parametrize("cell", [2048, 6])
+def test_neighbours_with_an_outlier_and_ties_equal_all_pairs(spark, monkeypatch, cell):
+    monkeypatch.setattr(neighbours, "CELL_VECTORS", cell)
+    monkeypatch.setattr(neighbours, "SAMPLED_IN_CELL", 4)
+    rng = random.Random(3)
+    points = {(rng.randint(0, 12) / 4, rng.randint(0, 12) / 4, rng.random() if i % 3 else 0.5) for i in range(300)} | {(1e12, 0.0, 0.0)}
+    rows = [(f"v{i:03}", rng.choice([1, 1, 3]), *p) for i, p in enumerate(sorted(points))]
+    frame = spark.createDataFrame(rows, "_vid string, _m long, a double, b double, c double")
+    found = {}
+    for r in nearest_vectors(frame, frame.withColumn("_need", F.lit(5)), ["a", "b", "c"]).collect():
+        found.setdefault(r._vid, []).append((r._before, r._nbr, r._through))
+    for vid, _, *p in rows:
+        near = sorted((math.sqrt(sum((x - y) ** 2 for x, y in zip(p, q))), other, m) for other, m, *q in rows if other != vid)
+        expected, seen = [], 0
+        for _, other, m in near:
+            if seen < 5:
+                expected.append((seen, other, seen + m))
+            seen += m
+        assert sorted(found[vid]) == expected
