@@ -48,7 +48,8 @@ def _sign(bands: int, rows: int):
     def sign(batches):
         for batch in batches:
             columns = signed(shingle_sets(batch.column(1)), bands, rows, PARITY_BITS)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "size", "key", "bands", "sketch", "parity"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *columns],
+                                             names=["doc_id", "text_digest", "size", "key", "bands", "sketch", "parity"])
 
     return sign
 
@@ -61,18 +62,19 @@ def _members(batches):
 
 
 def group_documents(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
-    """Every document's group: (doc_id, n_shingles, component_id, kept).
+    """Every document's group: (doc_id, n_shingles, component_id, kept, text_digest).
 
     Documents are linked when their sets of five-word shingles overlap by at
     least ``threshold`` percent of their union; groups are what links connect.
     ``component_id`` is the smallest doc_id of the group and only that document
     is ``kept``. Documents without words, null texts included, stand alone.
-    Rows repeated under one id share its verdict. A row without id belongs to
+    Different texts under one id each have their own group; of these rows a group
+    keeps those with its smallest id. A row without id belongs to
     the group of an equal text, if there is one, and is not kept then.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     n_bands, band_rows = bands_for(threshold)
-    rows = stored(docs.mapInArrow(_sign(n_bands, band_rows), f"doc_id long, {SIGNED}"), "signatures")
+    rows = stored(docs.withColumn("text_digest", F.xxhash64("text")).mapInArrow(_sign(n_bands, band_rows), f"doc_id long, text_digest long, {SIGNED}"), "signatures")
     classes = stored(rows.where("key is not null and doc_id is not null").groupBy("key")
                      .agg(F.min("doc_id").alias("doc_id"), *[F.any_value(c).alias(c) for c in ("size", "bands", "sketch", "parity")]), "classes")
     names = classes.select("key", "doc_id")
@@ -85,13 +87,18 @@ def group_documents(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     grouped = names.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
     smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     groups = grouped.join(smallest, "root").select("key", "component_id")
-    return (rows.select("doc_id", F.col("size").alias("n_shingles"), "key").join(groups, "key", "left")
+    return (rows.select("doc_id", "text_digest", F.col("size").alias("n_shingles"), "key").join(groups, "key", "left")
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-            .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+            .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_digest"))
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest doc_id."""
+    """``docs`` with one document of each group, the one with the smallest doc_id.
+
+    Rows are told apart by id and text, so a clean text stays when another text
+    under its id is a copy. Rows without an id stay."""
     verdicts = group_documents(docs, threshold)
-    dropped = verdicts.where(~F.col("kept") & F.col("doc_id").isNotNull()).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    dropped = verdicts.where(~F.col("kept") & F.col("doc_id").isNotNull()).select(
+        F.col("doc_id").alias("dropped_id"), "text_digest").distinct().alias("dropped")
+    same = (docs["doc_id"].cast("long") == F.col("dropped.dropped_id")) & (F.xxhash64(docs["text"]) == F.col("dropped.text_digest"))
+    return docs.join(dropped, same, "left_anti")
