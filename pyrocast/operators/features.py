@@ -51,12 +51,13 @@ def biome_encoder(weekly: DataFrame) -> DataFrame:
 
 def apply_encoder(df: DataFrame, encoder: DataFrame, col: str, code_col: str,
                   missing_label: str | None = None) -> DataFrame:
-    """Add ``code_col`` from a fitted encoder; an unseen label gives NULL."""
+    """Add ``code_col`` from a fitted encoder; a label it was not fitted on is an error, NULL stays NULL."""
     enc = encoder.select(F.col(encoder.columns[0]).alias("_label"),
                          F.col(encoder.columns[1]).alias(code_col))
     key = F.col(col) if missing_label is None else F.coalesce(F.col(col), F.lit(missing_label))
-    return (df.withColumn("_label", key)
-            .join(bounded_broadcast(enc), "_label", "left").drop("_label"))
+    unseen = F.when(F.col("_label").isNotNull(), F.raise_error(F.concat(F.lit(f"label of {col} without a code: "), "_label")).cast("int"))
+    return (df.withColumn("_label", key).join(bounded_broadcast(enc), "_label", "left")
+            .withColumn(code_col, F.coalesce(code_col, unseen)).drop("_label"))
 
 
 def season_columns(month: str = "month", week: str = "week") -> dict[str, F.Column]:

@@ -1,6 +1,7 @@
 """Publishing, reloading and rescoring a small risk-map bundle."""
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from pyrocast.ml import models
 from pyrocast.ml.models import BoostingParams
 from pyrocast.operators import rollups
-from pyrocast.plans import risk_map, scenarios
+from pyrocast.operators.features import apply_encoder
+from pyrocast.plans import occurrence, risk_map, scenarios
 from pyrocast.sources import bundle as B
 from pyrocast.schema import REGRESSION_FEATURES
 from pyrocast.sources.tables import read_detections, read_requests
@@ -109,3 +111,29 @@ def test_load_bundle_restores_every_part(spark, published):
     assert b.low <= b.high and b.manifest["as_of"] == "2025-12-31"
     assert b.risk_map.count() > 0 and b.biome_encoder.count() == b.biomes.count()
     assert set(b.counts) == {"biome", "month", "state"}
+
+
+def test_regressor_beats_the_mean_on_later_weeks(spark, published):
+    weekly = B.read_table(spark, published, "weekly_facts")
+    mean = weekly.where("year IN (2023, 2024)").agg(F.avg("frp_mean")).first()[0]
+    plain = weekly.where("year = 2025").agg(F.avg(F.abs(F.col("frp_mean") - mean))).first()[0]
+    assert B.read_table(spark, published, "holdout_metrics").first()["mae"] < plain
+
+
+def test_classifier_job_scores_and_explains(spark, data_root, tmp_path):
+    root = str(tmp_path / "occurrence")
+    occurrence.run_occurrence_job(spark, read_detections(spark, f"{data_root}/sf0.01"), root, 0.05, 42, models.BoostingParams(trees=4, depth=3, rate=0.3))
+    scores = B.read_table(spark, root, "test_scores").collect()
+    assert len(scores) > 50 and all(0 <= r.probability <= 1 for r in scores)
+    metrics = B.read_table(spark, root, "holdout_metrics").first()
+    assert metrics.auc > 0.5 and metrics.log_loss < math.log(2)
+    splits = occurrence.split_importance(spark, root).collect()
+    assert len(splits) == 6
+
+
+def test_a_label_without_code_is_an_error(spark):
+    encoder = spark.createDataFrame([("A", 0)], "biome string, code int")
+    rows = spark.createDataFrame([("A",), (None,)], "biome string")
+    assert sorted(map(str, (r.c for r in apply_encoder(rows, encoder, "biome", "c").collect()))) == ["0", "None"]
+    with pytest.raises(Exception, match="without a code: B"):
+        apply_encoder(spark.createDataFrame([("B",)], "biome string"), encoder, "biome", "c").collect()
