@@ -13,7 +13,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pyrocast.llm.suffix_array import common_prefixes, suffix_array
@@ -109,23 +109,36 @@ def _cover(batches):
                 for doc, at, found in zip(firsts, places, repeated_windows(parts, np.array(firsts)))
                 for text_hash, start in at for a, b in found] if len(parts) > 1 else []
 
+    def closed():
+        """Forgets the segment of an anchor that has no other: nothing else can share windows with it."""
+        nonlocal size
+        if alone:
+            size -= len(parts.pop())
+            firsts.pop()
+            places.pop()
+
+    alone = False
     for batch in batches:
         rows = []
         for anchor, doc, text_hash, start, segment in zip(*(c.to_pylist() for c in batch.columns)):
-            if anchor != last and size > SHARD_BYTES:
-                rows += solved()
-                parts, firsts, places, size = [], [], [], 0
-            if anchor != last or segment != parts[-1]:
+            if new := anchor != last:
+                closed()
+                if size > SHARD_BYTES:
+                    rows += solved()
+                    parts, firsts, places, size = [], [], [], 0
+            if new or segment != parts[-1]:
                 parts.append(segment)
                 firsts.append(doc)
                 places.append([])
                 size += len(segment)
+                alone = new
             last = anchor
             if doc == firsts[-1]:
                 places[-1].append((text_hash, start))
             else:
                 rows.append((doc, text_hash, start, start + len(segment)))
         yield result(rows)
+    closed()
     yield result(solved())
 
 
@@ -152,10 +165,10 @@ def _removed(batches):
 
 def repeated_ranges(texts: DataFrame) -> DataFrame:
     """Byte ranges (doc, text_hash, start, end) of ``texts`` (doc, text_hash, text) that an earlier document has."""
-    anchors = texts.mapInArrow(_anchors, "anchor long, doc long, text_hash long").repartition("anchor")
-    repeated = anchors.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
-    wanted = (anchors.join(repeated.select("anchor"), "anchor").groupBy("doc", "text_hash")
-              .agg(F.collect_list("anchor").alias("anchors")))
+    same = Window.partitionBy("anchor")
+    wanted = (texts.mapInArrow(_anchors, "anchor long, doc long, text_hash long")
+              .withColumns({"low": F.min("doc").over(same), "high": F.max("doc").over(same)}).where("low < high")
+              .groupBy("doc", "text_hash").agg(F.collect_list("anchor").alias("anchors")))
     return (texts.join(wanted, ["doc", "text_hash"]).select("doc", "text_hash", "text", "anchors")
             .mapInArrow(_cut_segments, "anchor long, doc long, text_hash long, start long, segment binary")
             .repartition("anchor").sortWithinPartitions("anchor", "segment", "doc")
