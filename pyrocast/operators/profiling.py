@@ -92,11 +92,11 @@ def _long_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def _moments(long: DataFrame) -> DataFrame:
-    """Count, mean, std, min, max and approximate distinct count per column, in one pass."""
+    """Count, mean, std, min and max per column, in one pass."""
     return long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        F.max("value").alias("max"), F.approx_count_distinct("value", 0.05).alias("distinct"))
+        F.max("value").alias("max"))
 
 
 def _summary(df: DataFrame, cols: Sequence[str], quartiles: DataFrame, moments: DataFrame) -> DataFrame:
@@ -114,16 +114,10 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] = NUMERIC_COLUMNS) -> Da
     """Count, mean, sample std, min, exact quartiles and max per numeric column.
 
     Raw values, sentinels included; NULL and NaN ignored. Quartiles are exact
-    with linear interpolation, computed by the distributed rank method.
+    with linear interpolation, ranked within a narrow sketched range.
     """
     long = _long_numeric(df, cols)
-    spark_rows = _moments(long).collect()
-    widest = max((r["distinct"] for r in spark_rows), default=0)
-    quartiles = exact_quantiles(long, "value", QUARTILES, ["column_name"], widest=widest)
-    moments = df.sparkSession.createDataFrame(
-        [tuple(r) for r in spark_rows],
-        "column_name string, count long, mean double, std double, min double, max double, distinct long")
-    return _summary(df, cols, quartiles, moments)
+    return _summary(df, cols, exact_quantiles(long, "value", QUARTILES, ["column_name"]), _moments(long))
 
 
 def approx_describe_numeric(df: DataFrame, cols: Sequence[str] = NUMERIC_COLUMNS,

@@ -1,140 +1,80 @@
 """Exact and approximate quantiles that scale past one task's memory.
 
 Spark's exact ``percentile`` aggregate keeps every distinct value of a group
-in one buffer, which a 100 TB column does not fit. ``exact_quantiles`` ranks
-values instead:
-
-1. count each distinct value (a partial aggregate, so hot values collapse
-   map-side);
-2. cut the value range into buckets at approximate quantiles, so buckets hold
-   similar numbers of rows whatever the distribution;
-3. count rows per bucket (a table of groups x buckets) and turn it into
-   running offsets;
-4. number values within each bucket by a window over that bucket only;
-5. read off the values at ranks floor(h) and ceil(h), h = q * (n - 1), and
-   interpolate linearly between them.
-
-Steps 3-5 touch only small tables or one bucket per task.
+in one buffer, which a very large column does not fit. ``exact_quantiles``
+reads the values twice instead:
+
+1. a sketch gives, for every quantile, two values that enclose it closely;
+2. values below the lower one are only counted, those between the two are
+   ranked, and those above are left out.
+
+Only the narrow range between the two values is ever sorted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pyrocast.functions.measures import is_present
 from pyrocast.operators.broadcast import bounded_broadcast
+from pyrocast.session import ensure_checkpoint_dir
 
 DEFAULT_BUCKETS = 256
-_GROUP = "_quantile_group"
-
-# Distinct values per group up to which Spark's one-buffer ``percentile``
-# aggregate is used; it holds a group's distinct values with their counts.
-BUFFER_LIMIT = 200_000
+# Ranks in the sketch are off by at most one part in so many.
+SKETCH_ACCURACY = 10_000
 
 
 def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
-                    group_cols: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS,
-                    buffer_limit: int = BUFFER_LIMIT, widest: int | None = None) -> DataFrame:
+                    group_cols: Sequence[str] = (), accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value_col`` per group.
 
-    NULL and NaN values are ignored. Returns one row per (group, p) for
-    groups with at least one value: ``(*group_cols, p, quantile)``. The
-    quantile for p is the value at position p*(n-1) of the sorted values,
-    interpolated between its two neighbours.
-
-    A first pass estimates each group's distinct values. When every group
-    has at most ``buffer_limit`` (with margin for the estimate's error),
-    one ``percentile`` aggregation answers exactly; otherwise the bucketed
-    rank method runs, whose memory does not depend on group size. A caller
-    that already has that estimate (the largest group's approximate distinct
-    count, from ``approx_count_distinct(..., 0.05)``) passes it as ``widest``
-    and saves the pass.
+    NULL and NaN values are ignored; a NULL group is a group. Returns one row
+    per (group, p) for groups with at least one value:
+    ``(*group_cols, p, quantile)``. The quantile for p is the value at
+    position p*(n-1) of the sorted values, interpolated between its two
+    neighbours. A finer ``accuracy`` makes the sketch larger and the range
+    that is ranked narrower; the result is the same.
     """
-    groups = list(group_cols)
-    values = (df.select(*groups, F.col(value_col).cast("double").alias("v"))
-              .where(is_present("v")))
-    if widest is None:
-        widest = values.groupBy(*groups).agg(F.approx_count_distinct("v", 0.05).alias("d")) \
-            .agg(F.max("d")).first()[0]
-    if widest is None:
-        return values.select(*groups, F.lit(None).cast("double").alias("p"),
-                             F.lit(None).cast("double").alias("quantile")).limit(0)
-    if widest <= buffer_limit * 0.8:
-        qs = values.groupBy(*groups).agg(F.percentile("v", F.array(*[F.lit(float(p)) for p in probs]))
-                                         .alias("qs"))
-        return (qs.select(*groups, F.posexplode("qs").alias("i", "quantile"))
-                .withColumn("p", F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("i") + 1))
-                .select(*groups, "p", "quantile"))
-    return bucketed_quantiles(df, value_col, probs, groups, buckets)
-
-
-def bucketed_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
-                       group_cols: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Exact quantiles by bucketed ranking; memory per task is one bucket."""
-    groups = list(group_cols)
-    if not groups:
-        df = df.withColumn(_GROUP, F.lit(0))
-        groups = [_GROUP]
-    values = (df.select(*groups, F.col(value_col).cast("double").alias("v"))
+    ensure_checkpoint_dir(df.sparkSession)
+    probs = sorted({float(p) for p in probs})
+    names = [f"_group{i}" for i in range(len(group_cols))] or ["_group0"]
+    groups = [F.col(c) for c in group_cols] or [F.lit(0)]
+    values = (df.select(*[g.alias(name) for g, name in zip(groups, names)], F.col(value_col).cast("double").alias("v"))
               .where(is_present("v")))
 
-    # 1. multiplicities of each distinct value
-    counts = values.groupBy(*groups, "v").agg(F.count(F.lit(1)).alias("c"))
-
-    # 2. bucket boundaries at approximate quantiles (one small array per group)
-    cut_points = [i / buckets for i in range(1, buckets)]
-    bounds = values.groupBy(*groups).agg(
-        F.percentile_approx("v", cut_points, 10 * buckets).alias("bounds"))
-    bucketed = (counts.join(bounded_broadcast(bounds), groups)
-                .withColumn("bucket", F.size(F.filter("bounds", lambda b: b < F.col("v"))))
-                .drop("bounds"))
-
-    # 3. running offset of each bucket within its group
-    per_bucket = bucketed.groupBy(*groups, "bucket").agg(F.sum("c").alias("bucket_rows"))
-    by_bucket = Window.partitionBy(*groups).orderBy("bucket")
-    offsets = (per_bucket
-               .withColumn("offset", F.coalesce(F.sum("bucket_rows").over(
-                   by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .withColumn("n", F.sum("bucket_rows").over(Window.partitionBy(*groups))))
-
-    # 4. rank of each distinct value: rows before it, and through it
-    within = Window.partitionBy(*groups, "bucket").orderBy("v")
-    ranked = (bucketed.join(bounded_broadcast(offsets.drop("bucket_rows", "n")), groups + ["bucket"])
-              .withColumn("before", F.col("offset") + F.coalesce(F.sum("c").over(
-                  within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-              .withColumn("through", F.col("before") + F.col("c"))
-              .select(*groups, "v", "before", "through"))
-
-    # 5. the two ranks around each target position
-    sizes = offsets.select(*groups, "n").distinct()
-    targets = (sizes
-               .withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
-               .withColumn("h", F.col("p") * (F.col("n") - 1))
-               .withColumn("lo", F.floor("h").cast("long"))
-               .withColumn("hi", F.ceil("h").cast("long")))
-
-    def value_at(rank_col: str, out: str) -> DataFrame:
-        t = targets.alias("t")
-        r = ranked.alias("r")
-        cond = [F.col(f"t.{g}") == F.col(f"r.{g}") for g in groups]
-        cond += [F.col("r.before") <= F.col(f"t.{rank_col}"), F.col(f"t.{rank_col}") < F.col("r.through")]
-        joined = r.join(bounded_broadcast(t), cond)
-        return joined.select(*[F.col(f"t.{g}").alias(g) for g in groups],
-                             F.col("t.p").alias("p"), F.col("t.h").alias("h"),
-                             F.col("t.lo").alias("lo"), F.col("r.v").alias(out))
-
-    lo = value_at("lo", "v_lo")
-    hi = value_at("hi", "v_hi").drop("h", "lo")
-    out = (lo.join(hi, groups + ["p"])
-           .withColumn("quantile", F.when(F.col("v_lo") == F.col("v_hi"), F.col("v_lo"))
-                       .otherwise(F.col("v_lo") + (F.col("h") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo"))))
-           .select(*groups, "p", "quantile"))
-    if groups == [_GROUP]:
-        out = out.drop(_GROUP)
-    return out
+    # Twice the sketch's error and the neighbouring rank lie within this share of the rows of a large
+    # group; of a small one, all values are ranked.
+    margin = 4 / accuracy
+    around = [min(max(p + side, 0.0), 1.0) for p in probs for side in (-margin, margin)]
+    sketch = values.groupBy(*names).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("v", around, accuracy).alias("around"))
+    large = F.col("n") * margin >= 2
+    ranges = sketch.select(*[F.col(name).alias(f"of{name}") for name in names], F.array(*[
+        F.struct(F.lit(p).alias("p"), (F.col("n") - 1).alias("last"),
+                 F.when(large, F.get("around", F.lit(2 * i))).alias("low"),
+                 F.when(large, F.get("around", F.lit(2 * i + 1))).alias("high"))
+        for i, p in enumerate(probs)]).alias("ranges")).checkpoint()
+
+    same_group = [F.col(name).eqNullSafe(F.col(f"of{name}")) for name in names]
+    placed = (values.join(bounded_broadcast(ranges), same_group)
+              .select(*names, "v", F.explode("ranges").alias("r"))
+              .where(F.col("r.high").isNull() | (F.col("v") <= F.col("r.high")))
+              .groupBy(*names, "r.p", "r.last", F.when(F.col("r.low").isNull() | (F.col("v") >= F.col("r.low")), F.col("v")).alias("v"))
+              .agg(F.count(F.lit(1)).alias("copies")))
+    in_order = Window.partitionBy(*names, "p", "last").orderBy(F.col("v").asc_nulls_first())
+    ranked = placed.withColumn("through", F.sum("copies").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    position = F.col("p") * F.col("last")
+
+    def value_at(rank: Column) -> Column:
+        here = (F.col("through") > rank) & (F.col("through") - F.col("copies") <= rank)
+        return F.coalesce(F.max(F.when(here, F.col("v"))), F.raise_error(F.lit("A quantile lies outside its sketched range")).cast("double"))
+
+    found = ranked.groupBy(*names, "p", "last").agg(value_at(F.floor(position)).alias("low"), value_at(F.ceil(position)).alias("high"))
+    quantile = F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(
+        F.col("low") + (position - F.floor(position)) * (F.col("high") - F.col("low")))
+    return found.select(*[F.col(name).alias(c) for name, c in zip(names, group_cols)], "p", quantile.alias("quantile"))
 
 
 def approx_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],

@@ -85,12 +85,17 @@ def weekly_rollup(detections: DataFrame) -> DataFrame:
 def daily_facts(imputed: DataFrame) -> DataFrame:
     """Daily rollup of imputed detections with calendar keys (see :func:`daily_rollup`)."""
     precipitation = F.when(is_present("precipitation"), F.col("precipitation"))
-    return (imputed.where(_not_null(*DAILY_KEYS)).groupBy(*DAILY_KEYS)
-            .agg(F.count(F.lit(1)).alias("detections"),
-                 F.avg("fire_risk").alias("fire_risk_mean"),
-                 F.coalesce(F.sum(precipitation), F.lit(0.0)).alias("precipitation_total"),
-                 F.max("dry_days").alias("dry_days_max"),
-                 F.mode("biome", deterministic=True).alias("biome"))
+    # A row per biome first, so that the modal biome is the largest of a few rows.
+    per_biome = (imputed.where(_not_null(*DAILY_KEYS)).groupBy(*DAILY_KEYS, "biome")
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("fire_risk").alias("risk"), F.count("fire_risk").alias("risks"),
+                      F.sum(precipitation).alias("rain"), F.max("dry_days").alias("dry")))
+    label = F.when(F.col("biome").isNotNull(), F.struct(-F.col("n"), "biome"))
+    return (per_biome.groupBy(*DAILY_KEYS)
+            .agg(F.sum("n").alias("detections"),
+                 F.try_divide(F.sum("risk"), F.sum("risks")).alias("fire_risk_mean"),
+                 F.coalesce(F.sum("rain"), F.lit(0.0)).alias("precipitation_total"),
+                 F.max("dry").alias("dry_days_max"),
+                 F.min(label)["biome"].alias("biome"))
             .withColumn("had_fire", F.lit(1)))
 
 

@@ -9,8 +9,8 @@ without a window over a whole group:
    are balanced whatever the data);
 2. rows are counted per (group, bucket), a table of at most
    groups x 2^20 rows, and turned into running offsets;
-3. buckets wholly below the k-th draw are taken whole, buckets above are
-   skipped, and only the one boundary bucket per group is ranked row by row.
+3. buckets below the one that holds the k-th draw are taken whole, buckets
+   above are skipped, and only that bucket's rows are ranked.
 """
 
 from __future__ import annotations
@@ -48,6 +48,7 @@ def flag_smallest(df: DataFrame, draw: str, tiebreak: Sequence[str], k: DataFram
 
     ``k`` is an int for every group, or a DataFrame ``(*group_cols, k)``.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     groups = list(group_cols)
     rows = df.withColumn("_bucket", F.shiftright(F.col(draw), DRAW_BITS - BUCKET_BITS))
     per_bucket = rows.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_in_bucket"))
@@ -57,17 +58,17 @@ def flag_smallest(df: DataFrame, draw: str, tiebreak: Sequence[str], k: DataFram
     if isinstance(k, int):
         per_bucket = per_bucket.withColumn("_k", F.lit(k).cast("long"))
     else:
-        per_bucket = per_bucket.join(bounded_broadcast(k.withColumnRenamed("k", "_k")), groups, "left") \
-            .withColumn("_k", F.coalesce(F.col("_k"), F.lit(0)).cast("long"))
-    per_bucket = per_bucket.withColumn("_need", F.col("_k") - F.col("_before")).select(
-        *groups, "_bucket", "_in_bucket", "_need")
-    tagged = rows.join(bounded_broadcast(per_bucket), groups + ["_bucket"], "inner")
-    whole = tagged.where((F.col("_need") >= F.col("_in_bucket")) | (F.col("_need") <= 0)) \
-        .withColumn(out, F.col("_need") >= F.col("_in_bucket"))
-    boundary = tagged.where((F.col("_need") > 0) & (F.col("_need") < F.col("_in_bucket")))
+        per_bucket = per_bucket.join(bounded_broadcast(k.withColumnRenamed("k", "_k")), groups)
+    edges = (per_bucket.where("_before < _k").groupBy(*[F.col(g).alias(f"_of_{g}") for g in groups])
+             .agg(F.max("_bucket").alias("_edge"), F.max_by(F.col("_k") - F.col("_before"), "_bucket").alias("_need")).checkpoint())
+    same_group = [F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in groups] or F.lit(True)
+    # One row per group; a group of which nothing is taken has none.
+    tagged = rows.join(bounded_broadcast(edges), same_group, "left")
+    at_edge = F.coalesce(F.col("_bucket") == F.col("_edge"), F.lit(False))
     within = Window.partitionBy(*groups, "_bucket").orderBy(draw, *tiebreak)
-    boundary = boundary.withColumn(out, F.row_number().over(within) <= F.col("_need"))
-    return whole.unionByName(boundary).drop("_bucket", "_in_bucket", "_need")
+    whole = tagged.where(~at_edge).withColumn(out, F.coalesce(F.col("_bucket") < F.col("_edge"), F.lit(False)))
+    ranked = tagged.where(at_edge).withColumn(out, F.row_number().over(within) <= F.col("_need"))
+    return whole.unionByName(ranked).drop("_bucket", "_edge", "_need", *[f"_of_{g}" for g in groups])
 
 
 def expand_copies(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -94,17 +95,19 @@ def exact_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataF
     same rows whatever the partitioning or input order.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    cols = df.columns
-    content = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
-    # Materialised once: the row count, the bucket counts and the final pick
-    # all read it, instead of repeating the full-width shuffle three times.
-    keyed = (expand_copies(df, cols).withColumn("_content", content)
-             .withColumn("_draw", keyed_draw(seed, "sample", "_content", "_copy"))
-             .checkpoint(eager=True))
-    n = keyed.count()
-    k = round_half_even(decimal.Decimal(repr(fraction)) * n)
-    flagged = flag_smallest(keyed, "_draw", ["_content", "_copy"], k)
-    return flagged.where("selected").select(*cols)
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    # Hashes skip nulls, so where they are is hashed too.
+    content = [F.xxhash64(F.lit(part), F.array(*[c.isNull() for c in cols]), *cols).alias(f"_content{part}") for part in (0, 1)]
+    names = ["_content0", "_content1"]
+    # Only hashes are counted, drawn and ranked; whole rows are read again for those that were chosen.
+    drawn = (expand_copies(df.select(*content), names)
+             .withColumn("_draw", keyed_draw(seed, "sample", *names, "_copy")).checkpoint())
+    k = round_half_even(decimal.Decimal(repr(fraction)) * drawn.count())
+    chosen = (flag_smallest(drawn, "_draw", [*names, "_copy"], k).where("selected")
+              .groupBy(*names).agg(F.count(F.lit(1)).alias("_taken")).checkpoint())
+    rows = df.select(F.struct(*cols).alias("_row"), *content).join(bounded_broadcast(chosen), names)
+    return (rows.groupBy(*names, "_taken").agg(F.any_value("_row").alias("_row"))
+            .select("_row", F.explode(F.sequence(F.lit(1).cast("long"), "_taken"))).select("_row.*"))
 
 
 def stratified_split(examples: DataFrame, label: str = "had_fire", keys: Sequence[str] = EXAMPLE_KEYS,

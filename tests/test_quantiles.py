@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from pyrocast.operators.quantiles import approx_quantiles, bucketed_quantiles, exact_quantiles
+from pyrocast.operators.quantiles import approx_quantiles, exact_quantiles
 
 PROBS = [0.0, 0.2, 0.25, 0.33, 0.5, 0.66, 0.75, 1.0]
 
@@ -13,8 +13,8 @@ def _numpy_quantile(values, p):
     return float(np.quantile(np.array(clean), p, method="linear")) if clean else None
 
 
-@pytest.mark.parametrize("method", ["adaptive", "bucketed"])
-def test_exact_quantiles_match_numpy_per_group(spark, method):
+@pytest.mark.parametrize("accuracy", [40, 200, 10_000])
+def test_exact_quantiles_match_numpy_per_group(spark, accuracy):
     rng = random.Random(3)
     rows = []
     for g in range(4):
@@ -24,19 +24,17 @@ def test_exact_quantiles_match_numpy_per_group(spark, method):
             rows.append((f"g{g}", v))
         rows += [(f"g{g}", 7.0)] * 50
     df = spark.createDataFrame(rows, "g string, v double")
-    fn = exact_quantiles if method == "adaptive" else bucketed_quantiles
-    got = {(r.g, round(r.p, 6)): r.quantile for r in fn(df, "v", PROBS, ["g"], buckets=8).collect()}
+    got = {(r.g, round(r.p, 6)): r.quantile for r in exact_quantiles(df, "v", PROBS, ["g"], accuracy).collect()}
     for g in range(4):
         values = [v for k, v in rows if k == f"g{g}"]
         for p in PROBS:
             assert got[(f"g{g}", round(p, 6))] == pytest.approx(_numpy_quantile(values, p), rel=1e-12)
 
 
-@pytest.mark.parametrize("fn", [exact_quantiles, bucketed_quantiles])
-def test_exact_quantiles_single_value_and_empty_group(spark, fn):
-    df = spark.createDataFrame([("a", 5.0), ("b", None)], "g string, v double")
-    got = {(r.g, r.p): r.quantile for r in fn(df, "v", [0.5], ["g"]).collect()}
-    assert got == {("a", 0.5): 5.0}
+def test_exact_quantiles_single_value_and_empty_group(spark):
+    df = spark.createDataFrame([("a", 5.0), ("b", None), (None, 2.0), (None, 3.0)], "g string, v double")
+    got = {(r.g, r.p): r.quantile for r in exact_quantiles(df, "v", [0.5], ["g"]).collect()}
+    assert got == {("a", 0.5): 5.0, (None, 0.5): 2.5}
 
 
 def test_exact_quantiles_of_empty_input(spark):
