@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pyrocast.functions.calendar import parse_pass_time
-from pyrocast.operators.cleaning import with_calendar
+from pyrocast.functions.measures import clamp_nonnegative, is_present
+from pyrocast.operators.cleaning import deduplicate_detections, with_calendar
 
 FIRST_WEEK, LAST_WEEK = "2023-01-02", "2025-12-22"
 CONTENT = ["municipality", "target_date", "biome", "precipitation", "dry_days"]
 # White space around a name, of any Unicode kind.
 OUTER_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 
+DRIFT_FEATURES = ["precipitation_total", "dry_days_max", "latitude", "longitude", "label"]
+
+
+def in_utc(column: str) -> Column:
+    """An instant as date and time in UTC."""
+    return F.convert_timezone(None, F.lit("UTC"), F.col(column).cast("timestamp_ntz"))
+
 
 def weekly_detection_counts(detections: DataFrame, late_hours: int = 48) -> DataFrame:
     """Detections per export file, place and ISO week, with those loaded ``late_hours`` or more after the pass.
 
     A week belongs to the ISO year of its Thursday, so it stays whole across New Year."""
     rows = with_calendar(detections).dropna(subset=["municipality", "state", "observed_at"])
-    loaded = F.convert_timezone(None, F.lit("UTC"), F.col("ingested_at").cast("timestamp_ntz"))
-    late = loaded >= F.col("observed_at") + F.expr(f"INTERVAL {late_hours} HOURS")
+    late = in_utc("ingested_at") >= F.col("observed_at") + F.expr(f"INTERVAL {late_hours} HOURS")
     iso_year = F.extract(F.lit("YEAROFWEEK"), F.col("observed_at")).cast("int")
     counts = rows.groupBy("source_file", "municipality", "state", iso_year.alias("iso_year"), "week").agg(
         F.count(F.lit(1)).alias("detections"), F.count_if(late).alias("late"))
@@ -99,3 +106,59 @@ def place_name_reconciliation(detections: DataFrame, requests: DataFrame) -> Dat
     best = F.min(F.when(F.col("detections") > 0, F.struct((-F.col("detections")).alias("order"), "municipality")))
     standards = counts.groupBy("plain").agg(best["municipality"].alias("standard"))
     return counts.join(standards, "plain").select("municipality", "standard", "detections", "requests")
+
+
+def request_fire_context(requests: DataFrame, detections: DataFrame, days: int = 7) -> DataFrame:
+    """The fires of the last ``days`` at each request's place, as far as they were known when it was asked.
+
+    A detection is known once it has been loaded. It meets only the requests of
+    the days on which it is known and recent; older fires count by day, for the
+    time of the last one.
+    """
+    recent_for = F.expr(f"INTERVAL {days} DAYS")
+    asked = requests.select("request_id", "municipality", in_utc("submitted_at").alias("asked")).withColumn("day", F.to_date("asked"))
+    fires = deduplicate_detections(detections).select(
+        "municipality", "satellite", clamp_nonnegative("frp").alias("frp"), parse_pass_time("pass_time").alias("passed"),
+        in_utc("ingested_at").alias("loaded")).dropna(subset=["municipality", "passed"]).withColumn("known", F.greatest("loaded", "passed"))
+    known_on = F.to_date("known")
+    shown = fires.withColumn("day", F.explode(F.sequence(known_on, F.greatest(known_on, F.to_date(F.col("passed") + recent_for)))))
+    recent = F.col("passed") > F.col("asked") - recent_for
+    near = asked.join(shown, ["municipality", "day"]).where("known <= asked").groupBy("request_id").agg(
+        F.count_if(recent).alias("detections"), F.size(F.collect_set(F.when(recent, F.col("satellite")))).cast("long").alias("satellites"),
+        F.max(F.when(recent, F.col("frp"))).alias("frp_max"), F.max("passed").alias("last_near"))
+
+    by_day = fires.select("municipality", known_on.alias("day"), "passed").unionByName(
+        asked.select("municipality", "day", F.lit(None).cast("timestamp_ntz").alias("passed")))
+    before = Window.partitionBy("municipality").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)  # a row a day
+    earlier = by_day.groupBy("municipality", "day").agg(F.max("passed").alias("passed")).select(
+        "municipality", "day", F.max("passed").over(before).alias("last_before"))
+    return asked.join(earlier, ["municipality", "day"], "left").join(near, "request_id", "left").select(
+        "request_id", F.coalesce("detections", F.lit(0)).alias("detections"), F.coalesce("satellites", F.lit(0)).cast("long").alias("satellites"),
+        "frp_max", F.when(F.col("municipality").isNotNull(), F.greatest("last_near", "last_before")).alias("last_fire"))
+
+
+def feature_drift_report(features: DataFrame) -> DataFrame:
+    """How far each month's test rows of the regressor's table lie from the train rows of the same month.
+
+    For numbers, ``distance`` is the largest difference between the two
+    cumulative shares; for the biome, half the sum of the differences between
+    its labels' shares. It is null where either side has no value.
+    """
+    number = F.array(*[F.struct(F.lit(c).alias("feature"), F.when(is_present(c), F.round(c, 6)).alias("value"),
+                                F.lit(None).cast("string").alias("name")) for c in DRIFT_FEATURES],
+                     F.struct(F.lit("biome").alias("feature"), F.lit(None).cast("double").alias("value"), F.col("biome").alias("name")))
+    counts = (features.select("month", "split", F.explode(number).alias("f")).where("f.value IS NOT NULL OR f.name IS NOT NULL")
+              .groupBy("month", "f.feature", "f.value", "f.name")
+              .agg(F.count_if(F.col("split") == "train").alias("train"), F.count_if(F.col("split") == "test").alias("test")))
+    whole = Window.partitionBy("month", "feature")
+    shares = counts.withColumns({f"{side}_rows": F.sum(side).over(whole) for side in ("train", "test")})
+    through = whole.orderBy("value", "name").rowsBetween(Window.unboundedPreceding, 0)
+    apart = F.abs(F.try_divide(F.sum("train").over(through), F.col("train_rows")) - F.try_divide(F.sum("test").over(through), F.col("test_rows")))
+    unlike = F.abs(F.try_divide("train", "train_rows") - F.try_divide("test", "test_rows"))
+    found = shares.withColumns({"apart": apart, "unlike": unlike}).groupBy("month", "feature").agg(
+        F.max("train_rows").alias("train_rows"), F.max("test_rows").alias("test_rows"),
+        F.when(F.col("feature") == "biome", F.sum("unlike") / 2).otherwise(F.max("apart")).alias("distance"))
+    months = features.sparkSession.range(1, 13).select(
+        F.col("id").cast("int").alias("month"), F.explode(F.array(*map(F.lit, [*DRIFT_FEATURES, "biome"]))).alias("feature"))
+    return months.join(found, ["month", "feature"], "left").select(
+        "month", "feature", F.coalesce("train_rows", F.lit(0)).alias("train_rows"), F.coalesce("test_rows", F.lit(0)).alias("test_rows"), "distance")

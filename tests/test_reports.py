@@ -1,14 +1,18 @@
 """Report jobs compared with their reference SQL, and cases the tables lack."""
 
 import datetime as dt
+import math
+from collections import defaultdict
 
 import pytest
 
-from pyrocast.operators import reports
+from pyrocast.operators import areas, reports
 from pyrocast.plans import report_jobs, report_sql
+from pyrocast.sources.tables import read_detections
 from tests.oracle import diff, duck_connection
 
-NAMES = ["weekly_detection_counts", "fire_season_months", "weekly_fire_bulletin", "scenario_request_repeats", "place_name_reconciliation"]
+NAMES = ["weekly_detection_counts", "fire_season_months", "weekly_fire_bulletin", "scenario_request_repeats", "place_name_reconciliation",
+         "fire_hot_spots", "request_fire_context", "feature_drift_report"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -35,3 +39,30 @@ def test_names_differ_by_case_and_any_outer_space(spark):
     asked = spark.createDataFrame([("são joão",), ("nowhere",), (None,)], "municipality string")
     found = {r.municipality: r.standard for r in reports.place_name_reconciliation(frame, asked).collect()}
     assert found == {**{n: "São João" for n in names[:4]}, "são joão": "São João", "nowhere": None, "Sao Joao": "Sao Joao", "São  João": "São  João"}
+
+
+def _km(a, b):
+    (p, q), (r, s) = (map(math.radians, x) for x in (a, b))
+    return 6371 * math.acos(min(1.0, math.sin(p) * math.sin(r) + math.cos(p) * math.cos(r) * math.cos(q - s)))
+
+
+def test_brigade_bases_equal_a_plain_search(spark, odd):
+    places = defaultdict(list)
+    for r in areas.on_the_map(read_detections(spark, odd)).collect():
+        if r.municipality is not None and r.state is not None:
+            places[r.state, r.municipality].append((r.latitude, r.longitude))
+    expected = []
+    for state in {s for s, _ in places}:
+        at = {m: tuple(sum(x) / len(x) for x in zip(*found)) for (s, m), found in places.items() if s == state}
+        fires = {m: len(places[state, m]) for m in at}
+        left = set(at)
+        for position in range(1, 6):
+            reached = {m: [o for o in left if o == m or _km(at[m], at[o]) <= 150] for m in at}
+            best = min(at, key=lambda m: (-sum(fires[o] for o in reached[m]), m.encode()))
+            if not left:
+                break
+            left -= set(reached[best])
+            expected.append((state, position, best, len(reached[best]), sum(fires[o] for o in reached[best]),
+                             pytest.approx(1 - sum(fires[o] for o in left) / sum(fires.values()))))
+    found = areas.brigade_base_plan(read_detections(spark, odd)).collect()
+    assert sorted((r.state, r.position, r.municipality, r.places, r.detections, r.covered_share) for r in found) == sorted(expected, key=lambda r: r[:2])
