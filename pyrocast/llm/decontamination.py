@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pyrocast.llm.columns import unused_name
 from pyrocast.llm.automaton import SuffixAutomaton
 from pyrocast.sources.stored import stored
 from pyrocast.llm.words import PUNCTUATION, hash_words
@@ -165,12 +166,12 @@ def remove_benchmark(docs: DataFrame, benchmark: DataFrame, width: int = 10, max
     more than ``max_coverage`` of its words. Other documents stay as they are,
     those without text included; n_chars, if there, follows the text.
     """
-    columns = docs.columns
-    matched = match_benchmark(docs, benchmark, width)
-    hits, words = hit_words("benchmark_match"), F.col("benchmark_match.n_words")
+    columns, match = docs.columns, unused_name(docs, "benchmark_match")
+    matched = match_benchmark(docs, benchmark, width, into=match)
+    hits, words = hit_words(match), F.col(f"{match}.n_words")
     kept = matched.where(hits <= max_coverage * words)
-    touched = F.size("benchmark_match.spans") > 0
-    cut = kept.withColumn("text", F.when(touched, F.pandas_udf(_cut, "string")(F.coalesce("text", F.lit("")), "benchmark_match.spans"))
+    touched = F.size(f"{match}.spans") > 0
+    cut = kept.withColumn("text", F.when(touched, F.pandas_udf(_cut, "string")(F.coalesce("text", F.lit("")), f"{match}.spans"))
                           .otherwise(F.col("text")))
     if "n_chars" in columns:
         cut = cut.withColumn("n_chars", F.when(touched, F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -42,7 +42,16 @@ def word_ids(tokenizer: str) -> WordMemo:
             return array("I", encode(word, add_special_tokens=False).ids).tobytes()
         return b"".join(map(pieces.__getitem__, parts))
 
-    return WordMemo(ids)
+    words = WordMemo(ids)
+    words.pieces = pieces
+    return words
+
+
+def forget_words(tokenizer: str) -> None:
+    """Frees the remembered words, since an idle process keeps its memory while other jobs run."""
+    known = word_ids(tokenizer)
+    known.clear()
+    known.pieces.clear()
 
 
 def document_ids(text: str | None, tokenizer: str, end_id: int) -> bytes:
@@ -65,6 +74,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int =
             types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
                                              names=["doc_id", "piece", "start", "length", "ids_crc32"])
+        forget_words(tokenizer)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pyrocast.llm.columns import unused_name
 from pyrocast.sources.stored import stored
 
 ASSIGNED = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -113,13 +114,14 @@ def redact_secrets(docs: DataFrame, source_column: str = "source") -> DataFrame:
 
     All rows and columns stay; n_chars, if there, follows the text."""
     columns = docs.columns
+    doc, text_hash, secrets = (unused_name(docs, name) for name in ("_doc", "_hash", "_live"))
     live = (judged_candidates(docs, source_column)
-            .select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"),
-                    F.filter("found", lambda c: ~c["common"]).alias("_live"))
-            .where(F.size("_live") > 0).dropDuplicates(["_doc", "_hash"]))
-    joined = docs.join(live, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_hash")), "left")
-    hit = F.col("_live").isNotNull()
-    spans = F.coalesce("_live", F.array().cast("array<struct<start:long,kind:int,end:long,common:boolean>>"))
+            .select(F.col("doc_id").alias(doc), F.col("text_hash").alias(text_hash),
+                    F.filter("found", lambda c: ~c["common"]).alias(secrets))
+            .where(F.size(secrets) > 0).dropDuplicates([doc, text_hash]))
+    joined = docs.join(live, F.col("doc_id").eqNullSafe(F.col(doc)) & (F.xxhash64("text") == F.col(text_hash)), "left")
+    hit = F.col(secrets).isNotNull()
+    spans = F.coalesce(secrets, F.array().cast("array<struct<start:long,kind:int,end:long,common:boolean>>"))
     joined = joined.withColumn("text", F.when(hit, F.pandas_udf(_redact, "string")(F.coalesce("text", F.lit("")), spans))
                                .otherwise(F.col("text")))
     if "n_chars" in columns:
