@@ -143,16 +143,24 @@ def facts_from_partials(partials: DataFrame) -> DataFrame:
         F.try_divide(F.col("longitude_sum"), F.col("longitude_n")).alias("longitude"))
 
 
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """One row of sums, counts and maxima for each weekly key from several."""
+    maxima = ("frp_max", "dry_days_max")
+    return partials.groupBy(*WEEKLY_KEYS).agg(*[
+        (F.max(c) if c in maxima else F.sum(c)).alias(c) for c in partials.columns if c not in WEEKLY_KEYS])
+
+
 def run_weekly_facts(spark: SparkSession, landing: str, out: str, checkpoint: str,
                      files_per_batch: int | None = None) -> DataFrame:
-    """Keep weekly facts current: the stream's aggregation state holds every
-    week's sums and counts (no watermark, so a late row updates its week);
-    each batch upserts the changed weeks into the stored snapshot table."""
-    clean = clean_detections(detection_stream(spark, landing, files_per_batch))
-    partials = weekly_partials(clean)
+    """Keep weekly facts current: the stored snapshot table holds every week's
+    sums and counts, and each batch adds its own to them, so a late row updates
+    its week however late it is."""
     table = SnapshotTable(spark, out, WEEKLY_KEYS)
-    _run(partials.writeStream.outputMode("update")
-         .foreachBatch(lambda df, i: table.upsert(df, i)), checkpoint)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        table.merge(weekly_partials(clean_detections(batch)), batch_id, merge_partials)
+
+    _run(detection_stream(spark, landing, files_per_batch).writeStream.foreachBatch(sink), checkpoint)
     return read_weekly_facts(spark, out)
 
 

@@ -1,4 +1,4 @@
-"""A keyed table kept as versioned Parquet snapshots, upserted per batch.
+"""A keyed table kept as versioned Parquet snapshots, brought up to date per batch.
 
 Each batch writes a complete new snapshot ``snapshots/<batch>`` from the
 previous committed one, then records the batch in ``commits``. Re-running a
@@ -10,7 +10,7 @@ not by detections.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -44,15 +44,16 @@ class SnapshotTable:
         batch = self.latest_batch()
         return None if batch is None else self.spark.read.parquet(f"{self.root}/snapshots/{batch}")
 
-    def upsert(self, changed: DataFrame, batch: int) -> None:
-        """Replace rows whose keys appear in ``changed`` and insert new keys."""
-        prev_batch = self.latest_batch(before=batch)
-        if prev_batch is None:
-            merged = changed
-        else:
-            prev = self.spark.read.parquet(f"{self.root}/snapshots/{prev_batch}")
-            merged = prev.join(changed.select(*self.keys), self.keys, "left_anti").unionByName(changed)
-        self.commit(merged, batch)
+    def merge(self, changed: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Add the rows of ``changed``; ``combine`` makes one row of all that share a key.
+
+        ``changed`` is read once, and the rows of earlier batches come from the
+        table itself, so a stream needs no state of its own beside it.
+        """
+        before = self.latest_batch(before=batch)
+        if before is not None:
+            changed = combine(self.spark.read.parquet(f"{self.root}/snapshots/{before}").unionByName(changed))
+        self.commit(changed, batch)
 
     def commit(self, table: DataFrame, batch: int) -> None:
         """Write ``table`` as the snapshot of ``batch`` and record the batch."""

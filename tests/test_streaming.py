@@ -55,6 +55,20 @@ def test_stream_dedup_and_weekly_facts_equal_batch(spark, small, workdir):
     assert joined.count() == expected.count()
 
 
+def test_weekly_facts_are_kept_in_the_table_alone(spark, small, workdir):
+    d = read_detections(spark, small)
+    _land(spark, d, f"{workdir}/landing", 3)
+    weekly = SD.run_weekly_facts(spark, f"{workdir}/landing", f"{workdir}/weekly", f"{workdir}/ck", 1)
+    assert not os.path.exists(f"{workdir}/ck/state")
+    keys = ["week", "municipality", "state", "year", "month", "biome"]
+    expected = weekly_rollup(d)
+    joined = weekly.alias("s").join(expected.alias("b"), keys)
+    assert weekly.count() == expected.count() == joined.count()
+    for c in ("frp_mean", "frp_max", "precipitation_total", "dry_days_max", "latitude", "longitude"):
+        equal = F.col(f"s.{c}").eqNullSafe(F.col(f"b.{c}")) | (F.abs(F.col(f"s.{c}") - F.col(f"b.{c}")) < 1e-6)
+        assert joined.where(~F.coalesce(equal, F.lit(False))).count() == 0, c
+
+
 def test_running_totals_feed_counts(spark, small, workdir):
     d = read_detections(spark, small)
     landing = f"{workdir}/landing"
