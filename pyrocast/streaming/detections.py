@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyrocast.functions.calendar import parse_pass_time
 from pyrocast.operators.cleaning import clean_detections, deduplicate_detections
 from pyrocast.schema import DETECTION_COLUMNS, DETECTION_SCHEMA, WEEKLY_KEYS
+from pyrocast.sources.stored import discard, stored
 from pyrocast.streaming.snapshots import SnapshotTable
 
 
@@ -37,13 +38,28 @@ def dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str)
     ``batch=<id>``, overwritten on a retry, and earlier batches are the only
     ones consulted, so a replayed batch gives the same rows.
     """
-    firsts = deduplicate_detections(batch.select(*DETECTION_COLUMNS))
+    batch = batch.select(*DETECTION_COLUMNS)
     try:
         seen = spark.read.parquet(out).where(F.col("batch") < batch_id).select("detection_id")
-        firsts = firsts.join(seen, "detection_id", "left_anti")
     except AnalysisException:
-        pass
-    firsts.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        seen = None
+    repeated = [] if seen is None else _seen_before(batch, seen)
+    if repeated:
+        batch = batch.join(repeated[-1], "detection_id", "left_anti")
+    deduplicate_detections(batch).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+    discard(*repeated)
+
+
+def _seen_before(batch: DataFrame, seen: DataFrame) -> list[DataFrame]:
+    """Stored tables, the last with the ids of ``seen`` that ``batch`` has too.
+
+    All stored ids are looked through for every batch, so only their hashes are
+    shuffled; the ids themselves are compared where hashes meet.
+    """
+    digest = F.xxhash64("detection_id").alias("digest")
+    met = stored(batch.select(digest).join(seen.select(digest), "digest", "left_semi").distinct(), "met-digests")
+    ids = seen.withColumn("digest", digest).join(met, "digest", "left_semi").select("detection_id").distinct()
+    return [met, stored(ids, "seen-ids")]
 
 
 def run_stream_dedup(spark: SparkSession, landing: str, out: str, checkpoint: str,

@@ -69,6 +69,14 @@ def test_weekly_facts_are_kept_in_the_table_alone(spark, small, workdir):
         assert joined.where(~F.coalesce(equal, F.lit(False))).count() == 0, c
 
 
+def test_only_digests_of_stored_ids_are_shuffled(spark, workdir):
+    stored_ids, batch = spark.range(0, 50), spark.range(45, 60)
+    seen, new = (df.select(F.concat(F.lit("id-"), F.col("id")).alias("detection_id")) for df in (stored_ids, batch))
+    tables = SD._seen_before(new, seen)
+    assert tables[0].columns == ["digest"]
+    assert sorted(r[0] for r in tables[-1].collect()) == [f"id-{i}" for i in range(45, 50)]
+
+
 def test_running_totals_feed_counts(spark, small, workdir):
     d = read_detections(spark, small)
     landing = f"{workdir}/landing"
