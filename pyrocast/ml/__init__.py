@@ -1 +1 @@
-"""Gradient-boosted tree models (MLlib), their metrics and importances."""
+"""Gradient-boosted tree models, their metrics and importances."""

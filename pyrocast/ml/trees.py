@@ -1,11 +1,10 @@
-"""Per-round evaluation of a saved boosted-tree ensemble.
+"""Per-round evaluation of a boosted-tree ensemble.
 
 The error after each boosting round needs every prefix of the ensemble.
-The ensemble itself is model-sized (trees x nodes), so it is read once from
-the saved model and shipped to the tasks; the scored rows stay distributed.
-Each task walks its Arrow batches through all trees with NumPy, keeps the
-running sum of tree outputs, and emits per-round error sums; Spark adds
-them up across tasks.
+The ensemble itself is model-sized (trees x nodes) and shipped to the tasks;
+the scored rows stay distributed. Each task walks its batches through all
+trees with NumPy, keeps the running sum of tree outputs, and emits per-round
+error sums; Spark adds them up across tasks.
 """
 
 from __future__ import annotations
@@ -14,72 +13,28 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pyrocast.functions.measures import is_missing
+from pyrocast.ml.boosting import Ensemble, feature_values
 
 
-def read_ensemble(spark: SparkSession, path: str) -> tuple[list[dict], np.ndarray]:
-    """Tree arrays (feature, threshold, left, right, value) and tree weights."""
-    nodes = spark.read.parquet(f"{path}/data").select(
-        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild", "nodeData.rightChild",
-        F.col("nodeData.split.featureIndex").alias("feature"),
-        F.try_element_at("nodeData.split.leftCategoriesOrThreshold", F.lit(1)).alias("threshold")).toPandas()
-    # Rows of (tree id, tree metadata, tree weight), stored as an unnamed tuple.
-    meta = spark.read.parquet(f"{path}/treesMetadata")
-    tree_col, _, weight_col = meta.columns[:3]
-    meta = meta.select(F.col(tree_col).alias("tree"), F.col(weight_col).alias("weight")).toPandas()
-    weights = meta.sort_values("tree")["weight"].to_numpy(dtype=float)
-    trees = []
-    for tree_id in sorted(nodes["treeID"].unique()):
-        t = nodes[nodes["treeID"] == tree_id].sort_values("id")
-        n = int(t["id"].max()) + 1
-        arr = {k: np.zeros(n, dtype=dt) for k, dt in
-               (("feature", np.int64), ("threshold", float), ("left", np.int64),
-                ("right", np.int64), ("value", float))}
-        idx = t["id"].to_numpy()
-        arr["feature"][idx] = t["feature"].fillna(-1).to_numpy(dtype=np.int64)
-        arr["threshold"][idx] = t["threshold"].fillna(0.0).to_numpy(dtype=float)
-        arr["left"][idx] = t["leftChild"].to_numpy(dtype=np.int64)
-        arr["right"][idx] = t["rightChild"].to_numpy(dtype=np.int64)
-        arr["value"][idx] = t["prediction"].to_numpy(dtype=float)
-        trees.append(arr)
-    return trees, weights
-
-
-def round_rmse(spark: SparkSession, path: str, rows: DataFrame, features: Sequence[str],
-               label: str, missing_value: float, log_target: bool) -> DataFrame:
+def round_rmse(ensemble: Ensemble, rows: DataFrame, features: Sequence[str], label: str, log_target: bool) -> DataFrame:
     """RMSE of the first r trees for every round r: (round, test_rmse)."""
-    trees, weights = read_ensemble(spark, path)
-    n_rounds = len(trees)
-    data = rows.select(*[F.when(is_missing(c), F.lit(missing_value)).otherwise(F.col(c).cast("double"))
-                         .alias(f"f{i}") for i, c in enumerate(features)],
+    n_rounds = len(ensemble.value)
+    data = rows.select(*[v.alias(f"f{i}") for i, v in enumerate(feature_values(features))],
                        F.col(label).cast("double").alias("y"))
 
-    # Defined inside so the task-side code travels with the closure.
-    def tree_output(tree: dict, x: np.ndarray) -> np.ndarray:
-        node = np.zeros(len(x), dtype=np.int64)
-        rows = np.arange(len(x))
-        while True:
-            internal = tree["left"][node] >= 0
-            if not internal.any():
-                return tree["value"][node]
-            feat = np.where(internal, tree["feature"][node], 0)
-            go_left = x[rows, feat] <= tree["threshold"][node]
-            node = np.where(internal, np.where(go_left, tree["left"][node], tree["right"][node]), node)
-
     def errors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sse = np.zeros(n_rounds)
         count = 0
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = pdf[[f"f{i}" for i in range(len(features))]].to_numpy(dtype=float)
             y = pdf["y"].to_numpy(dtype=float)
             running = np.zeros(len(pdf))
-            for r, tree in enumerate(trees):
-                running = running + weights[r] * tree_output(tree, x)
+            for r, output in enumerate(ensemble.outputs([pdf[f"f{i}"].to_numpy(dtype=float) for i in range(len(features))])):
+                running += output
                 pred = np.expm1(running) if log_target else running
                 sse[r] += float(np.sum((y - pred) ** 2))
             count += len(pdf)
