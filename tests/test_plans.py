@@ -38,3 +38,9 @@ def test_count_by_month_reads_only_the_pass_time(spark, small):
 def test_scenario_lookups_are_broadcast(spark, small):
     plan = _plan(M.scenario_validation(spark, small))
     assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") >= 4
+
+
+def test_pass_times_are_parsed_in_one_step(spark, small):
+    """Filters repeat the parsing for every calendar key, so it must not be put together from parts."""
+    plan = _plan(D.weekly_rollup(spark, small))
+    assert "make_timestamp" not in plan and "substring(pass_time" not in plan
