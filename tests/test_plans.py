@@ -5,6 +5,8 @@ from contextlib import redirect_stdout
 
 from pyrocast.plans import detection_jobs as D
 from pyrocast.plans import model_jobs as M
+from pyrocast.sources.exports import ingest_lines
+from pyrocast.sources.tables import read_exports
 
 
 def _plan(df) -> str:
@@ -44,3 +46,9 @@ def test_pass_times_are_parsed_in_one_step(spark, small):
     """Filters repeat the parsing for every calendar key, so it must not be put together from parts."""
     plan = _plan(D.weekly_rollup(spark, small))
     assert "make_timestamp" not in plan and "substring(pass_time" not in plan
+
+
+def test_typed_exports_are_read_without_their_lines(spark, small):
+    plan = _plan(ingest_lines(read_exports(spark, small))[0])
+    read = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    assert len(read) == 1 and "frp:double" in read[0] and "line:string" not in read[0]
